@@ -61,6 +61,19 @@ def _raw_number(name: str) -> Column:
     return F.regexp_extract(F.col("_text"), r'[{,]\s*"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
 
 
+def _fence(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pass ``cols`` through a one-row generator.
+
+    Filters on the decoded fields would otherwise be pushed below the
+    projections that compute them, inlining the JSON parse once per
+    reference; predicates on generator output stay above it, so every
+    message is parsed once.
+    """
+    others = [c for c in df.columns if c not in cols]
+    packed = F.explode(F.array(F.struct(*cols))).alias("_fenced")
+    return df.select(*others, packed).select(*others, *[F.col("_fenced")[c].alias(c) for c in cols])
+
+
 def parse_messages(df: DataFrame, value: str = "value", is_text: bool = False) -> DataFrame:
     """Add the decoded fields and the verdict of the record contract.
 
@@ -69,7 +82,14 @@ def parse_messages(df: DataFrame, value: str = "value", is_text: bool = False) -
     that key with a usable value -- and ``reason`` (null when valid),
     ``valid`` and ``countable`` (valid, or failing only by an absent or null
     ``userId``).  ``value`` is binary message bytes, or text if ``is_text``.
-    Helper columns start with an underscore and are dropped.
+    """
+    return apply_contract(parse_object(df, value, is_text), df.columns)
+
+
+def parse_object(df: DataFrame, value: str = "value", is_text: bool = False) -> DataFrame:
+    """Add ``_text`` (the message as text) and ``_obj`` (its top-level object as a map).
+
+    ``_obj`` is null unless the text holds exactly one strict JSON object.
     """
     if is_text:
         text = F.col(value).cast("string")
@@ -80,6 +100,11 @@ def parse_messages(df: DataFrame, value: str = "value", is_text: bool = False) -
               & (F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit(",0]"))) == 2))
     out = out.withColumn(
         "_obj", F.when(single, F.expr("try_variant_get(try_parse_json(_text), '$', 'map<string,variant>')")))
+    return _fence(out, ["_text", "_obj"])
+
+
+def apply_contract(out: DataFrame, keep_columns) -> DataFrame:
+    """Decode the fields of ``_obj`` and judge them; keeps ``keep_columns``."""
     out = out.select(
         "*",
         _type("userId").alias("_tu"), _type("postcode").alias("_tp"),
@@ -96,6 +121,7 @@ def parse_messages(df: DataFrame, value: str = "value", is_text: bool = False) -
         F.when(F.col("_tw") == "STRING", _as("webpage", "string")).alias("_webpage"),
         _integer("timestamp", "_tt", "bigint").alias("_ts_ms"),
     )
+    out = _fence(out, ["_obj", "_tu", "_tp", "_tw", "_tt", "_unknown", "_userId", "_postcode", "_webpage", "_ts_ms"])
     present = {k: F.col(t).isNotNull() & (F.col(t) != "VOID")
                for k, t in (("u", "_tu"), ("p", "_tp"), ("w", "_tw"), ("t", "_tt"))}
     typed = {k: F.col(c).isNotNull()
@@ -107,7 +133,7 @@ def parse_messages(df: DataFrame, value: str = "value", is_text: bool = False) -
     # Countable by the counting job: everything but userId is in order.
     rest_ok = (F.col("_obj").isNotNull() & ~F.col("_unknown")
                & present["p"] & present["w"] & present["t"] & typed["p"] & typed["w"] & typed["t"])
-    keep = [c for c in df.columns if c not in _OUTPUTS]
+    keep = [c for c in keep_columns if c not in _OUTPUTS and not c.startswith("_")]
     out = out.select(
         *keep,
         F.col("_userId").alias("userId"), F.col("_postcode").alias("postcode"),
