@@ -130,3 +130,60 @@ def republish_messages(page_view: DataFrame) -> DataFrame:
 def republish_history(spark: SparkSession, root: str) -> DataFrame:
     """Every page_view_history row as a page-view message (repeats included)."""
     return republish_messages(history(spark, root))
+
+
+# Reference statements (DuckDB) of what the queries above return.
+POSTCODE_DAILY_COUNTS_SQL = """
+SELECT timestamp_day, postCode, count(*) AS views, count(DISTINCT userId) AS users,
+       min(timestamp) AS first_view, max(timestamp) AS last_view
+FROM page_view_history GROUP BY ALL
+"""
+POSTCODE_HOUR_ROLLUP_SQL = """
+WITH h AS (SELECT postCode, date_trunc('hour', timestamp) AS hour FROM page_view_history)
+SELECT postCode, hour, CAST(3 - grouping(postCode, hour) AS INTEGER) AS level, count(*) AS views
+FROM h GROUP BY CUBE (postCode, hour)
+"""
+TOP_POSTCODES_PER_DAY_SQL = """
+WITH v AS (SELECT timestamp_day, postCode, count(*) AS views FROM page_view_history GROUP BY ALL)
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY timestamp_day ORDER BY views DESC) AS INTEGER) AS rank FROM v)
+WHERE rank <= 10
+"""
+WEBPAGE_DAILY_VIEWS_SQL = """
+SELECT timestamp_day, webpage, count(*) AS views, count(DISTINCT userId) AS users,
+       count(DISTINCT postCode) AS postcodes
+FROM page_view_history GROUP BY ALL
+"""
+USER_DAILY_VIEWS_SQL = """
+SELECT timestamp_day, userId, count(*) AS views, count(DISTINCT webpage) AS pages, count(DISTINCT postCode) AS postcodes,
+       min(timestamp) AS first_view, max(timestamp) AS last_view
+FROM page_view_history GROUP BY ALL
+"""
+TUMBLING_WINDOW_SQL = """
+SELECT userId, postCode, webpage, timestamp,
+       make_timestamp((epoch_us(timestamp) - (epoch_us(timestamp) % 60000000 + 60000000) % 60000000)) AS window_start,
+       make_timestamp((epoch_us(timestamp) - (epoch_us(timestamp) % 60000000 + 60000000) % 60000000) + 60000000) AS window_end
+FROM page_view_history
+"""
+REBUILD_COUNTS_SQL = """
+SELECT postCode, date_trunc('minute', timestamp) AS timestamp, count(*) AS count FROM page_view_history GROUP BY ALL
+"""
+COUNT_DRIFT_SQL = """
+WITH r AS (SELECT postCode, date_trunc('minute', timestamp) AS timestamp, count(*) AS recounted
+           FROM page_view_history GROUP BY ALL),
+b AS (SELECT min(timestamp) AS lo, max(timestamp) AS hi FROM view_count_state),
+rr AS (SELECT r.* FROM r, b WHERE r.timestamp BETWEEN b.lo AND b.hi),
+j AS (SELECT coalesce(s.postCode, rr.postCode) AS postCode, coalesce(s.timestamp, rr.timestamp) AS timestamp,
+             s.count AS stored, rr.recounted
+      FROM view_count_state s FULL OUTER JOIN rr ON s.postCode = rr.postCode AND s.timestamp = rr.timestamp)
+SELECT *, coalesce(recounted, 0) - coalesce(stored, 0) AS diff FROM j WHERE stored IS DISTINCT FROM recounted
+"""
+INJECT_LATENESS_SQL = """
+WITH s AS (SELECT row_number() OVER (ORDER BY timestamp, userId, postCode, webpage) AS seq, userId,
+                  postCode AS postcode, webpage, epoch_us(timestamp) // 1000 AS arrival_ms FROM page_view_history),
+h AS (SELECT *, ((CAST(seq AS HUGEINT) * 2654435761) % 4294967296) % 100 AS h1,
+             (CAST(seq AS HUGEINT) * 1103515245 + 12345) % 2147483648 AS h2 FROM s)
+SELECT seq, userId, postcode, webpage, arrival_ms,
+       CAST(arrival_ms - 1 - h2 % CASE WHEN h1 < 80 THEN 10000 WHEN h1 < 90 THEN 86400000 ELSE 172800000 END AS BIGINT)
+         AS ts_ms
+FROM h
+"""

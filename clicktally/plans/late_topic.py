@@ -16,6 +16,7 @@ from clicktally.functions.time import millis_to_ts, utc_day, window_start_ms
 from clicktally.operators.upsert import upsert
 from clicktally.plans.history import minute_counts
 from clicktally.sources.tables import read_table
+from clicktally.plans.reference_sql import with_records
 
 POS = ["kafka_partition", "kafka_offset"]
 
@@ -109,3 +110,42 @@ def backfill_changes(spark: SparkSession, root: str) -> DataFrame:
                .when(F.col("old_count") != F.col("new_count"), "update")
                .otherwise("same"))
     return j.select("postCode", "timestamp", "old_count", "new_count", action.alias("action"))
+
+
+# Reference statements (DuckDB) of what the queries above return.
+_LATE = "make_timestamp((ts_ms - (((ts_ms % 60000) + 60000) % 60000)) * 1000)"
+DECODE_LATE_TOPIC_SQL = with_records(f"""
+SELECT kafka_partition, kafka_offset, ingest_ts, userId, postcode, webpage, ts_ms, {_LATE} AS window_start,
+       epoch_us(ingest_ts) // 1000 - ts_ms AS lag_ms
+FROM countable_records
+""", table="late_event_topic")
+LATE_WINDOWS_TO_REPAIR_SQL = with_records(f"""
+SELECT postcode AS postCode, {_LATE} AS timestamp, count(*) AS late_events, count(DISTINCT value) AS distinct_messages,
+       min(ingest_ts) AS first_arrival, max(ingest_ts) AS last_arrival
+FROM countable_records GROUP BY ALL
+""", table="late_event_topic")
+LATE_TOPIC_ROUND_TRIP_SQL = with_records("""
+h AS (SELECT userId, postCode, webpage, epoch_us(timestamp) // 1000 AS ts_ms, count(*) AS n
+      FROM page_view_history GROUP BY ALL)
+SELECT c.kafka_partition, c.kafka_offset, coalesce(h.n, 0) > 0 AS matched, coalesce(h.n, 0) AS matches
+FROM countable_records c LEFT JOIN h ON h.userId = c.userId AND h.postCode = c.postcode
+     AND h.webpage = c.webpage AND h.ts_ms = c.ts_ms
+""", table="late_event_topic")
+_RECOUNT = f"""
+w AS (SELECT DISTINCT postcode AS postCode, {_LATE} AS timestamp FROM valid_records),
+rc AS (SELECT w.postCode, w.timestamp, count(p.postCode) AS new_count FROM w LEFT JOIN page_view_history p
+       ON p.postCode = w.postCode AND p.timestamp >= w.timestamp AND p.timestamp < w.timestamp + INTERVAL 60 SECOND
+       GROUP BY ALL)
+"""
+BACKFILL_COUNTS_SQL = with_records(_RECOUNT + """
+SELECT postCode, timestamp, new_count AS count FROM rc WHERE new_count >= 1
+UNION ALL
+SELECT s.postCode, s.timestamp, s.count FROM view_count_state s
+WHERE NOT EXISTS (SELECT 1 FROM rc WHERE rc.new_count >= 1 AND rc.postCode = s.postCode AND rc.timestamp = s.timestamp)
+""", table="late_event_topic")
+BACKFILL_CHANGES_SQL = with_records(_RECOUNT + """
+SELECT rc.postCode, rc.timestamp, s.count AS old_count, rc.new_count,
+       CASE WHEN rc.new_count = 0 THEN 'none' WHEN s.count IS NULL THEN 'insert'
+            WHEN s.count <> rc.new_count THEN 'update' ELSE 'same' END AS action
+FROM rc LEFT JOIN view_count_state s ON s.postCode = rc.postCode AND s.timestamp = rc.timestamp
+""", table="late_event_topic")

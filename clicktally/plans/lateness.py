@@ -16,6 +16,7 @@ from clicktally.operators.lateness import (classify, countable_events, firing_re
 from clicktally.operators.upsert import upsert
 from clicktally.settings import DISORDER_MS, scan_blocks
 from clicktally.sources.tables import read_table
+from clicktally.plans.reference_sql import with_classified, with_records
 
 POS = ["kafka_partition", "kafka_offset"]
 
@@ -199,3 +200,89 @@ def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
     _, w = _windows(spark, root)
     state = read_table(spark, root, "view_count_state")
     return upsert(state, fired_counts(w))
+
+
+# Reference statements (DuckDB) of what the queries above return.
+
+_TS = "make_timestamp(ws * 1000)"
+CLASSIFY_LATENESS_SQL = with_classified(
+    f"SELECT kafka_partition, kafka_offset, postcode, ts_ms, {_TS} AS window_start, m - 20001 AS watermark_ms, status "
+    "FROM classified")
+WATERMARK_TRACE_SQL = with_classified(
+    "SELECT kafka_partition, kafka_offset, ts_ms, max_seen AS max_seen_ms, max_seen - 20001 AS watermark_ms "
+    "FROM classified")
+TOO_LATE_EVENTS_SQL = with_classified(
+    f"SELECT kafka_partition, kafka_offset, ingest_ts, userId, postcode, webpage, ts_ms, {_TS} AS window_start "
+    "FROM classified WHERE status = 'too_late'")
+POSTCODE_MINUTE_COUNTS_SQL = with_classified(
+    f"SELECT postcode AS postCode, {_TS} AS timestamp, count(*) AS count FROM classified GROUP BY ALL")
+FLUSHED_COUNTS_SQL = with_classified(
+    f"SELECT postcode AS postCode, {_TS} AS timestamp, accepted AS count, fired FROM windows WHERE accepted >= 1")
+ON_TIME_COUNTS_SQL = with_classified(
+    f"SELECT postcode AS postCode, {_TS} AS timestamp, on_time AS count FROM windows WHERE fired AND on_time >= 1")
+LOST_VIEWS_PER_WINDOW_SQL = with_classified(
+    f"SELECT postcode AS postCode, {_TS} AS timestamp, all_views, accepted, too_late, fired "
+    "FROM windows WHERE too_late >= 1")
+LATE_RATE_PER_POSTCODE_SQL = with_classified("""
+SELECT DATE '1970-01-01' + CAST(floor(ts_ms / 86400000) AS INTEGER) AS event_day, postcode AS postCode,
+       count(*) AS records, count(*) FILTER (WHERE status = 'on_time') AS on_time,
+       count(*) FILTER (WHERE status = 'late') AS late, count(*) FILTER (WHERE status = 'too_late') AS too_late,
+       (count(*) FILTER (WHERE status <> 'on_time')) / count(*) AS late_share
+FROM classified GROUP BY ALL
+""")
+LATENESS_PROFILE_SQL = with_classified("""
+b AS (SELECT *, epoch_us(ingest_ts) // 1000 - ts_ms AS lag FROM classified)
+SELECT CAST(ingest_ts AS DATE) AS ingest_day,
+       CASE WHEN lag < 0 THEN 'ahead' WHEN lag < 20000 THEN '0-20s' WHEN lag < 3600000 THEN '20s-1h'
+            WHEN lag < 86400000 THEN '1h-1d' WHEN lag < 172800000 THEN '1d-2d' ELSE '2d+' END AS band,
+       count(*) AS records, count(*) FILTER (WHERE status = 'too_late') AS too_late
+FROM b GROUP BY ALL
+""")
+HOT_KEY_SHARE_SQL = with_classified("""
+h AS (SELECT make_timestamp((ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000)) * 1000) AS hour, postcode
+      FROM classified),
+per AS (SELECT hour, postcode, count(*) AS n FROM h GROUP BY ALL),
+tot AS (SELECT hour, sum(n) AS records, count(*) AS postcodes, max(n) AS top_count FROM per GROUP BY hour)
+SELECT t.hour, t.records, t.postcodes, t.top_count,
+       list_sort(list(p.postcode) FILTER (WHERE p.n = t.top_count)) AS top_postcodes,
+       t.top_count / t.records AS top_share
+FROM tot t JOIN per p USING (hour) GROUP BY t.hour, t.records, t.postcodes, t.top_count
+""")
+PARTITION_WATERMARKS_SQL = with_records("""
+p AS (SELECT kafka_partition, count(*) AS records, max(ts_ms) AS max_event_ms, max(ts_ms) - 20001 AS watermark_ms,
+             max(ingest_ts) AS last_ingest_ts FROM countable_records GROUP BY kafka_partition)
+SELECT *, min(watermark_ms) OVER () AS combined_watermark_ms FROM p
+""")
+_FIRING = """
+highs AS (SELECT max_seen, kafka_partition AS fp, kafka_offset AS fo, ingest_ts AS fired_at FROM classified
+          WHERE ts_ms = max_seen AND (m IS NULL OR ts_ms > m)),
+first_w AS (SELECT * FROM windows WHERE fired AND on_time >= 1),
+thresholds AS (SELECT DISTINCT ws + 80000 AS t FROM first_w),
+fire AS (SELECT thresholds.t, highs.* FROM thresholds ASOF JOIN highs ON thresholds.t <= highs.max_seen)
+"""
+EMIT_LATENCY_SQL = with_classified(_FIRING + f"""
+SELECT postcode AS postCode, {_TS} AS timestamp, fired_at, epoch_us(fired_at) // 1000 - (ws + 60000) AS latency_ms
+FROM first_w JOIN fire ON fire.t = first_w.ws + 80000
+""")
+COUNT_REVISIONS_SQL = with_classified(_FIRING + f""",
+late_rows AS (SELECT c.postcode, c.ws, c.kafka_partition, c.kafka_offset,
+                     row_number() OVER (PARTITION BY c.postcode, c.ws ORDER BY c.arrival) AS r, w.on_time
+              FROM classified c JOIN windows w USING (postcode, ws) WHERE c.status = 'late')
+SELECT postcode AS postCode, {_TS} AS timestamp, on_time AS count, fp AS emitted_by_partition,
+       fo AS emitted_by_offset, 1 AS revision
+FROM first_w JOIN fire ON fire.t = first_w.ws + 80000
+UNION ALL
+SELECT postcode, {_TS}, on_time + r, kafka_partition, kafka_offset, (CASE WHEN on_time >= 1 THEN 1 ELSE 0 END) + r
+FROM late_rows
+""")
+UPSERT_COUNTS_SQL = with_classified(f"""
+new_rows AS (SELECT postcode AS postCode, {_TS} AS timestamp, accepted AS count FROM windows
+             WHERE fired AND accepted >= 1)
+SELECT postCode, timestamp, count FROM new_rows
+UNION ALL
+SELECT s.postCode, s.timestamp, s.count FROM view_count_state s
+WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.postCode = s.postCode AND n.timestamp = s.timestamp)
+""")
+APPROX_LATENESS_QUANTILES_RECORDS_SQL = with_records("""
+SELECT CAST(ingest_ts AS DATE) AS ingest_day, count(*) AS records FROM countable_records GROUP BY ALL
+""")

@@ -17,6 +17,7 @@ from clicktally.functions.time import (US_PER_MINUTE, millis_to_ts, trunc_utc, u
 from clicktally.operators.ordered_scan import ordered_scan
 from clicktally.settings import scan_blocks
 from clicktally.sources.tables import read_table
+from clicktally.plans.reference_sql import with_records
 
 POS = ["kafka_partition", "kafka_offset"]
 
@@ -217,3 +218,68 @@ def reconcile_sinks(spark: SparkSession, root: str) -> DataFrame:
                  F.count(F.when(F.col("valid"), 1)).alias("valid_rows"),
                  F.count(F.when(~F.col("valid"), 1)).alias("quarantined"))
             .withColumn("balanced", F.col("valid_rows") + F.col("quarantined") == F.col("records")))
+
+
+# Reference statements (DuckDB) of what the queries above return.
+
+VALIDATE_EVENTS_SQL = with_records(
+    "SELECT kafka_partition, kafka_offset, reason IS NULL AS valid, reason FROM records")
+DECODE_EVENTS_SQL = with_records(
+    "SELECT kafka_partition, kafka_offset, userId, postcode, webpage, ts_ms FROM records")
+PAGE_VIEW_ROWS_SQL = with_records(
+    "SELECT kafka_partition, kafka_offset, userId, postcode AS postCode, webpage, "
+    "make_timestamp(ts_ms * 1000) AS timestamp FROM valid_records")
+QUARANTINE_BAD_MESSAGES_SQL = with_records(
+    "SELECT kafka_partition, kafka_offset, ingest_ts, value, reason, CAST(ingest_ts AS DATE) AS quarantine_day "
+    "FROM records WHERE reason IS NOT NULL")
+DEDUPE_CONSUMED_RECORDS_SQL = """
+SELECT kafka_partition, kafka_offset, ingest_ts, value, count(*) AS times_read
+FROM pageview_topic GROUP BY kafka_partition, kafka_offset, ingest_ts, value
+"""
+DUPLICATE_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, ingest_ts, value FROM pageview_topic WHERE value IS NOT NULL)
+SELECT kafka_partition, value, count(*) AS copies, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       epoch_us(max(ingest_ts)) // 1000 - epoch_us(min(ingest_ts)) // 1000 AS span_ms
+FROM r GROUP BY kafka_partition, value HAVING count(*) >= 2
+"""
+OFFSET_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT kafka_partition, kafka_offset, ingest_ts FROM pageview_topic),
+l AS (SELECT *, lead(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS nxt FROM p)
+SELECT kafka_partition, kafka_offset + 1 AS gap_start, nxt - 1 AS gap_end, nxt - kafka_offset - 1 AS missing,
+       ingest_ts AS before_ts
+FROM l WHERE nxt > kafka_offset + 1
+"""
+VALIDATION_SUMMARY_SQL = with_records("""
+c AS (SELECT CAST(ingest_ts AS DATE) AS ingest_day, kafka_partition, coalesce(reason, 'valid') AS reason,
+             count(*) AS records FROM records GROUP BY ALL)
+SELECT *, records / sum(records) OVER (PARTITION BY ingest_day, kafka_partition) AS share FROM c
+""")
+ARRIVAL_THROUGHPUT_SQL = with_records("""
+SELECT kafka_partition, date_trunc('minute', ingest_ts) AS minute, count(*) AS records,
+       count(*) FILTER (WHERE reason IS NULL) AS valid, coalesce(sum(octet_length(value)), 0) AS bytes
+FROM records GROUP BY ALL
+""")
+IMPLAUSIBLE_TIMESTAMPS_SQL = with_records("""
+x AS (SELECT kafka_partition, kafka_offset, ts_ms, epoch_us(ingest_ts) // 1000 AS arrival FROM valid_records)
+SELECT kafka_partition, kafka_offset, ts_ms, arrival - ts_ms AS lag_ms, problem FROM (
+  SELECT *, CASE WHEN ts_ms > arrival + 60000 THEN 'future'
+                 WHEN ts_ms >= 0 AND ts_ms < 100000000000 THEN 'seconds_unit'
+                 WHEN ts_ms < arrival - 172800000 - 60000 THEN 'ancient' END AS problem FROM x)
+WHERE problem IS NOT NULL
+""")
+DISTINCT_USERS_PER_POSTCODE_DAY_SQL = with_records("""
+SELECT DATE '1970-01-01' + CAST(floor(ts_ms / 86400000) AS INTEGER) AS event_day, postcode,
+       count(DISTINCT userId) AS users, count(*) AS views
+FROM valid_records GROUP BY ALL
+""")
+POSTCODE_SPELLING_VARIANTS_SQL = with_records(r"""
+n AS (SELECT regexp_replace(upper(postcode), '[\s\x0B\x{85}\p{Z}]', '', 'g') AS norm, postcode FROM valid_records),
+c AS (SELECT norm, postcode, count(*) AS records FROM n GROUP BY ALL)
+SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY norm) AS spellings FROM c) WHERE spellings >= 2
+""")
+PAGE_VIEW_PARTITION_IMPACT_SQL = with_records("""
+x AS (SELECT CAST(ingest_ts AS DATE) AS ingest_day,
+             DATE '1970-01-01' + CAST(floor(ts_ms / 86400000) AS INTEGER) AS timestamp_day FROM valid_records)
+SELECT ingest_day, timestamp_day, count(*) AS rows, datediff('day', timestamp_day, ingest_day) AS days_back
+FROM x GROUP BY ALL
+""")
