@@ -16,7 +16,7 @@ so no step puts all rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.records import parse_messages
@@ -130,8 +130,12 @@ def firing_records(classified: DataFrame, windows: DataFrame, blocks: int = 200,
                     F.col("ingest_ts").alias("fired_at")))
 
 
-def late_ranks(classified: DataFrame) -> DataFrame:
-    """Late records with their 1-based arrival rank among their window's late records."""
-    late = classified.filter(F.col("status") == "late")
-    w = Window.partitionBy("postcode", "ws_ms").orderBy(*ARRIVAL)
-    return late.withColumn("late_rank", F.row_number().over(w))
+def late_ranks(classified: DataFrame, blocks: int = 200) -> DataFrame:
+    """Late records with their 1-based arrival rank among their window's late records.
+
+    A per-key ordered scan, so one busy window is still spread over tasks.
+    """
+    late = classified.filter(F.col("status") == "late").withColumn("_one", F.lit(1).cast("bigint"))
+    return (ordered_scan(late, ARRIVAL, "_one", "sum", keys=["postcode", "ws_ms"], inclusive="late_rank",
+                         blocks=blocks)
+            .drop("_one"))

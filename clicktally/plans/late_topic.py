@@ -15,14 +15,14 @@ from clicktally.functions.records import parse_messages
 from clicktally.functions.time import millis_to_ts, utc_day, window_start_ms
 from clicktally.operators.upsert import upsert
 from clicktally.plans.history import minute_counts
-from clicktally.sources.tables import read_table
+from clicktally.sources.tables import read_table, read_topic
 from clicktally.plans.reference_sql import with_records
 
 POS = ["kafka_partition", "kafka_offset"]
 
 
 def late_topic(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "late_event_topic")
+    return read_topic(spark, root, "late_event_topic")
 
 
 def decode_late(late: DataFrame) -> DataFrame:

@@ -15,14 +15,14 @@ from clicktally.operators.lateness import (classify, countable_events, firing_re
                                            late_ranks, window_status_counts)
 from clicktally.operators.upsert import upsert
 from clicktally.settings import DISORDER_MS, scan_blocks
-from clicktally.sources.tables import read_table
+from clicktally.sources.tables import read_table, read_topic
 from clicktally.plans.reference_sql import with_classified, with_records
 
 POS = ["kafka_partition", "kafka_offset"]
 
 
 def _events(spark, root) -> DataFrame:
-    return countable_events(read_table(spark, root, "pageview_topic"))
+    return countable_events(read_topic(spark, root))
 
 
 def classified_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +92,7 @@ def emission_log(classified: DataFrame, windows: DataFrame, blocks: int) -> Data
                           F.col("fired_partition").alias("emitted_by_partition"),
                           F.col("fired_offset").alias("emitted_by_offset"),
                           F.lit(1).alias("revision")))
-    late = late_ranks(classified).join(windows.select("postcode", "ws_ms", "on_time"), ["postcode", "ws_ms"])
+    late = late_ranks(classified, blocks).join(windows.select("postcode", "ws_ms", "on_time"), ["postcode", "ws_ms"])
     has_first = F.when(F.col("on_time") >= 1, 1).otherwise(0)
     late_rows = late.select("postcode", "ws_ms", (F.col("on_time") + F.col("late_rank")).alias("count"),
                             F.col("kafka_partition").alias("emitted_by_partition"),

@@ -16,14 +16,14 @@ from clicktally.functions.records import (apply_contract, encode_event, parse_me
 from clicktally.functions.time import (US_PER_MINUTE, millis_to_ts, trunc_utc, utc_day, utc_day_of_ms)
 from clicktally.operators.ordered_scan import ordered_scan
 from clicktally.settings import scan_blocks
-from clicktally.sources.tables import read_table
+from clicktally.sources.tables import read_table, read_topic
 from clicktally.plans.reference_sql import with_records
 
 POS = ["kafka_partition", "kafka_offset"]
 
 
 def topic(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "pageview_topic")
+    return read_topic(spark, root)
 
 
 def _decoded(spark, root, *cols) -> DataFrame:

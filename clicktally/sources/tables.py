@@ -41,3 +41,21 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    Decoding messages costs far more CPU than reading them, so a small input
+    held in one or two Parquet row groups would leave most cores idle.  A
+    large input already has many more splits than cores and is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_topic(spark: SparkSession, root: str, name: str = "pageview_topic") -> DataFrame:
+    """Read a topic-log table, spread over the cluster's cores for decoding."""
+    return spread(read_table(spark, root, name))

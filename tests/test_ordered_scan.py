@@ -46,3 +46,21 @@ def test_row_numbers(spark, rows):
     got = row_numbers(rows, ["a", "b"], "rn", blocks=6)
     ref = rows.withColumn("rn2", F.row_number().over(Window.orderBy("a", "b")))
     assert got.join(ref, ["a", "b"]).filter(F.col("rn") != F.col("rn2")).count() == 0
+
+
+@pytest.mark.parametrize("how", ["max", "sum"])
+def test_per_key_scan_splits_a_hot_key(spark, how):
+    """A key holding two thirds of the rows, spread over many blocks, still scans like a partitioned window."""
+    rnd = random.Random(11)
+    data = [(rnd.choice(["hot"] * 6 + ["a", "b", "c"]), rnd.randint(0, 2), i,
+             None if rnd.random() < 0.2 else rnd.randint(0, 1000)) for i in range(4000)]
+    df = spark.createDataFrame(data, "k string, k2 int, o long, v long")
+    got = ordered_scan(df, ["o"], "v", how, keys=["k", "k2"], inclusive="inc", exclusive="exc", blocks=9)
+    w = Window.partitionBy("k", "k2").orderBy("o")
+    ref = (df.withColumn("inc2", REF[how](w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("exc2", REF[how](w.rowsBetween(Window.unboundedPreceding, -1))))
+    if how == "sum":
+        ref = ref.withColumn("exc2", F.coalesce("exc2", F.lit(0)))
+    bad = got.join(ref, ["k", "k2", "o"]).filter(~F.col("inc").eqNullSafe(F.col("inc2"))
+                                                 | ~F.col("exc").eqNullSafe(F.col("exc2")))
+    assert got.count() == df.count() and bad.count() == 0
