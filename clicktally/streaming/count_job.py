@@ -104,15 +104,15 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
     """Process one micro-batch of topic-log rows (steps 1-7 above)."""
     spark = batch.sparkSession
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    records = new_records(spark, batch, batch_id, layout.positions).persist()
+    parsed = parse_messages(new_records(spark, batch, batch_id, layout.positions)).persist()
+    classified = None
     try:
-        parsed = parse_messages(records)
         overwrite_partitions(quarantine_rows(parsed.filter(~F.col("countable"))).select("*", tag),
                              layout.quarantine, ["batch_id"])
         events = parsed.filter("countable").select(*EVENT_COLUMNS)
         progress = read_or_empty(spark, layout.progress, PROGRESS_SCHEMA)
         seed = progress.filter(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_event_ms")).first()[0]
-        classified = classify(events, seed_ms=seed, blocks=blocks)
+        classified = classify(events, seed_ms=seed, blocks=blocks).persist()
         late = classified.filter(F.col("status") == "too_late")
         overwrite_partitions(late.select("kafka_partition", "kafka_offset", encode_event().alias("value"), tag),
                              layout.late, ["batch_id"])
@@ -152,9 +152,11 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
             _rewrite_days(spark, layout.counts, PUBLIC_SCHEMA, publish,
                           lambda cur, new: upsert(cur, new), ["timestamp_day"])
             publish.unpersist()
-        log_positions(records, batch_id, layout.positions)
+        log_positions(parsed, batch_id, layout.positions)
     finally:
-        records.unpersist()
+        parsed.unpersist()
+        if classified is not None:
+            classified.unpersist()
 
 
 def run_count_job(stream: DataFrame, layout: CountLayout, checkpoint: str, initial: DataFrame | None = None,

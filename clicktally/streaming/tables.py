@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicktally.sources.tables import spread
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -50,7 +52,7 @@ def new_records(spark: SparkSession, batch: DataFrame, batch_id: int, positions_
     later batches drop positions already logged by earlier ones.  Only log
     entries inside the batch's offset range per partition are compared.
     """
-    rows = batch.dropDuplicates(["kafka_partition", "kafka_offset"])
+    rows = spread(batch).dropDuplicates(["kafka_partition", "kafka_offset"])
     log = read_or_empty(spark, positions_path, POSITIONS_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
     ranges = rows.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
     seen = (log.join(F.broadcast(ranges), "kafka_partition")
