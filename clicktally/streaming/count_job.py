@@ -135,17 +135,22 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
             return j.select("postCode", "timestamp", count.cast("bigint").alias("count"),
                             base.cast("bigint").alias("base"), bid.cast("bigint").alias("batch_id"), "timestamp_day")
 
+        increments = increments.persist()
+        touched_days = [r[0] for r in increments.select("timestamp_day").distinct().collect()]
         _rewrite_days(spark, layout.totals, TOTALS_SCHEMA, increments, add, ["timestamp_day"])
+        increments.unpersist()
         overwrite_partitions(spark.createDataFrame([(new_max, batch_id)], PROGRESS_SCHEMA),
                              layout.progress, ["batch_id"])
         if new_max is not None:
             threshold = F.col("timestamp") <= F.timestamp_millis(F.lit(new_max - WINDOW_MS - DISORDER_MS))
             totals = read_or_empty(spark, layout.totals, TOTALS_SCHEMA)
-            touched = totals.filter(F.col("batch_id") == F.lit(batch_id))
+            touched = totals.filter(F.col("timestamp_day").isin(touched_days)
+                                    & (F.col("batch_id") == F.lit(batch_id)))
+            newly = totals.filter(F.col("timestamp_day")
+                                  <= utc_day(F.timestamp_millis(F.lit(new_max - WINDOW_MS - DISORDER_MS))))
             if seed is not None:
-                newly = totals.filter(F.col("timestamp") > F.timestamp_millis(F.lit(seed - WINDOW_MS - DISORDER_MS)))
-            else:
-                newly = totals
+                since = F.timestamp_millis(F.lit(seed - WINDOW_MS - DISORDER_MS))
+                newly = newly.filter((F.col("timestamp_day") >= utc_day(since)) & (F.col("timestamp") > since))
             publish = (touched.unionByName(newly).filter(threshold)
                        .select("postCode", "timestamp", "count", "timestamp_day").distinct())
             publish = publish.persist()

@@ -41,7 +41,10 @@ POSITIONS_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("offset_block", T.LongType()),
 ])
+# Offsets per folder of the position log, so a batch reads only the folders of its offset range.
+OFFSET_BLOCK = 1_000_000
 
 
 def new_records(spark: SparkSession, batch: DataFrame, batch_id: int, positions_path: str) -> DataFrame:
@@ -49,23 +52,33 @@ def new_records(spark: SparkSession, batch: DataFrame, batch_id: int, positions_
 
     Records read twice arrive as identical rows, possibly in different
     micro-batches.  Each batch logs its positions under its ``batch_id``;
-    later batches drop positions already logged by earlier ones.  Only log
-    entries inside the batch's offset range per partition are compared.
+    later batches drop positions already logged by earlier ones.  The log is
+    partitioned by topic partition and offset block, and only the blocks of
+    the batch's offset range per partition are read.
     """
     rows = spread(batch).dropDuplicates(["kafka_partition", "kafka_offset"])
-    log = read_or_empty(spark, positions_path, POSITIONS_SCHEMA).filter(F.col("batch_id") < F.lit(batch_id))
-    ranges = rows.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
-    seen = (log.join(F.broadcast(ranges), "kafka_partition")
-            .filter(F.col("kafka_offset").between(F.col("_lo"), F.col("_hi")))
+    if not exists(spark, positions_path):
+        return rows
+    ranges = rows.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset")).collect()
+    if not ranges:
+        return rows
+    wanted = None
+    for part, lo, hi in ranges:
+        cond = ((F.col("kafka_partition") == part)
+                & F.col("offset_block").between(lo // OFFSET_BLOCK, hi // OFFSET_BLOCK)
+                & F.col("kafka_offset").between(lo, hi))
+        wanted = cond if wanted is None else wanted | cond
+    seen = (spark.read.schema(POSITIONS_SCHEMA).parquet(positions_path)
+            .filter((F.col("batch_id") < F.lit(batch_id)) & wanted)
             .select("kafka_partition", "kafka_offset"))
-    fresh = rows.join(seen, ["kafka_partition", "kafka_offset"], "left_anti")
-    return fresh
+    return rows.join(seen, ["kafka_partition", "kafka_offset"], "left_anti")
 
 
 def log_positions(records: DataFrame, batch_id: int, positions_path: str) -> None:
     overwrite_partitions(records.select("kafka_partition", "kafka_offset",
-                                        F.lit(batch_id).cast("bigint").alias("batch_id")),
-                         positions_path, ["batch_id"])
+                                        F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                        (F.col("kafka_offset") / F.lit(OFFSET_BLOCK)).cast("bigint").alias("offset_block")),
+                         positions_path, ["batch_id", "kafka_partition", "offset_block"])
 
 
 def folder(root: str, name: str) -> str:

@@ -83,3 +83,22 @@ def test_approx_distinct_within_tolerance(spark, data_dir):
 def test_lateness_quantiles_are_day_values(spark, data_dir):
     q = approx_lateness_quantiles(spark, f"{data_dir}/sf0.001").collect()
     assert q and all(r["records"] > 0 and r["p50_ms"] <= r["p90_ms"] <= r["p99_ms"] for r in q)
+
+
+def test_compaction_laws_on_archive_table(spark, data_dir):
+    from clicktally.plans.archive import compaction_layout, with_bucket
+    src = spark.read.parquet(f"{data_dir}/sf0.001/archive_files.parquet")
+    out = compact_lines(src, blocks=4)
+    fin = with_bucket(src).filter("finished")
+    key = ["year", "month", "day", "line"]
+    assert sorted(map(tuple, fin.groupBy(*key).count().collect())) == sorted(map(tuple, out.groupBy(*key).count().collect()))
+    per_file = out.groupBy("file").agg(F.count("*").alias("n"), F.max("line_no").alias("m"), F.min("line_no").alias("lo"))
+    assert per_file.filter((F.col("m") != F.col("n") - 1) | (F.col("lo") != 0)).count() == 0
+    layout = compaction_layout(src, blocks=4)
+    sizes = fin.select("path", "file_size").distinct()
+    files = (layout.join(sizes, "path").groupBy("year", "month", "day", "file")
+             .agg(F.sum("file_size").alias("size"), F.count("*").alias("inputs"), F.max("file_size").alias("largest")))
+    small_per_bucket = files.filter(F.col("size") < 1024).groupBy("year", "month", "day").count()
+    assert small_per_bucket.filter(F.col("count") > 1).count() == 0
+    assert files.filter((F.col("largest") >= 1024) & (F.col("inputs") > 1)).count() == 0
+    assert files.select("file").distinct().count() == files.count()
