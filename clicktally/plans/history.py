@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktally.functions.records import encode_event
 from clicktally.functions.time import US_PER_HOUR, US_PER_MINUTE, trunc_utc
 from clicktally.operators.ordered_scan import row_numbers
-from clicktally.settings import scan_blocks
+from clicktally.settings import scan_blocks, scratch_dir
 from clicktally.sources.tables import read_table
 
 
@@ -75,9 +75,18 @@ def minute_counts(page_view: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("count")))
 
 
-def rebuild_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The per-postcode minute count table recomputed from page_view."""
-    return minute_counts(history(spark, root))
+def replace_count_table(counts: DataFrame, path: str) -> None:
+    """Write absolute counts, replacing each UTC day partition they cover as a whole."""
+    from clicktally.functions.time import utc_day
+    from clicktally.streaming.tables import overwrite_partitions
+    overwrite_partitions(counts.withColumn("timestamp_day", utc_day("timestamp")), path, ["timestamp_day"])
+
+
+def rebuild_counts(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Recompute the per-postcode minute count table from page_view and replace it by day."""
+    path = table_path or scratch_dir(spark, "rebuilt-counts")
+    replace_count_table(minute_counts(history(spark, root)), path)
+    return spark.read.parquet(path).select("postCode", "timestamp", "count")
 
 
 def count_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -127,9 +136,16 @@ def republish_messages(page_view: DataFrame) -> DataFrame:
     return rows.withColumn("value", encode_event())
 
 
-def republish_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every page_view_history row as a page-view message (repeats included)."""
-    return republish_messages(history(spark, root))
+def republish_history(spark: SparkSession, root: str, topic_folder: str | None = None) -> DataFrame:
+    """Publish every page_view_history row as a page-view message (repeats included).
+
+    Messages go to ``topic_folder`` (a new folder by default); the rows sent
+    are returned.
+    """
+    from clicktally.streaming.source import publish_to_folder
+    messages = republish_messages(history(spark, root))
+    publish_to_folder(messages, topic_folder or scratch_dir(spark, "republished"))
+    return messages
 
 
 # Reference statements (DuckDB) of what the queries above return.

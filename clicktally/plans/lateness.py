@@ -110,6 +110,20 @@ def count_revisions(spark: SparkSession, root: str) -> DataFrame:
     return emission_log(c, w, scan_blocks(spark))
 
 
+def window_revision_depth(spark: SparkSession, root: str) -> DataFrame:
+    """How many count emissions windows receive: windows and views per number of emissions.
+
+    Each emission after the first is a correction the count table must
+    absorb by upsert, so this sizes the one-day correction workload.
+    """
+    c, w = _windows(spark, root)
+    log = emission_log(c, w, scan_blocks(spark))
+    per_window = log.groupBy("postCode", "timestamp").agg(F.max("revision").alias("emissions"),
+                                                          F.max("count").alias("final_count"))
+    return (per_window.groupBy("emissions")
+            .agg(F.count("*").alias("windows"), F.sum("final_count").cast("bigint").alias("views")))
+
+
 def emit_latency(spark: SparkSession, root: str) -> DataFrame:
     """How long after its end each fired window first emitted, in arrival time."""
     c, w = _windows(spark, root)
@@ -286,3 +300,13 @@ WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.postCode = s.postCode AND n.t
 APPROX_LATENESS_QUANTILES_RECORDS_SQL = with_records("""
 SELECT CAST(ingest_ts AS DATE) AS ingest_day, count(*) AS records FROM countable_records GROUP BY ALL
 """)
+WINDOW_REVISION_DEPTH_SQL = with_classified(_FIRING + """,
+late_rows AS (SELECT c.postcode, c.ws, row_number() OVER (PARTITION BY c.postcode, c.ws ORDER BY c.arrival) AS r
+              FROM classified c WHERE c.status = 'late'),
+emissions AS (SELECT postcode, ws, on_time AS count, 1 AS revision FROM first_w JOIN fire ON fire.t = first_w.ws + 80000
+              UNION ALL
+              SELECT l.postcode, l.ws, w.on_time + l.r, (CASE WHEN w.on_time >= 1 THEN 1 ELSE 0 END) + l.r
+              FROM late_rows l JOIN windows w USING (postcode, ws)),
+per AS (SELECT postcode, ws, max(revision) AS emissions, max(count) AS final_count FROM emissions GROUP BY ALL)
+SELECT emissions, count(*) AS windows, sum(final_count) AS views FROM per GROUP BY emissions
+""")

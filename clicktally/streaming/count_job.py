@@ -36,7 +36,7 @@ from clicktally.operators.upsert import upsert
 from clicktally.plans.topic import quarantine_rows
 from clicktally.settings import DISORDER_MS, WINDOW_MS, scan_blocks, scratch_dir
 from clicktally.sources.tables import COUNT_SCHEMA
-from clicktally.streaming.tables import (exists, folder, log_positions, new_records, overwrite_partitions,
+from clicktally.streaming.tables import (create_table_if_missing, exists, folder, log_positions, new_records, overwrite_partitions,
                                          read_or_empty)
 
 TOTALS_SCHEMA = T.StructType([
@@ -77,9 +77,10 @@ def ensure_count_table(spark: SparkSession, layout: CountLayout, initial: DataFr
     """Create the public count table, partitioned by window day, if it is missing."""
     if exists(spark, layout.counts):
         return
-    rows = initial.select("postCode", "timestamp", "count") if initial is not None \
-        else spark.createDataFrame([], COUNT_SCHEMA)
-    rows.withColumn("timestamp_day", utc_day("timestamp")).write.partitionBy("timestamp_day").parquet(layout.counts)
+    if initial is not None:
+        (initial.select("postCode", "timestamp", "count").withColumn("timestamp_day", utc_day("timestamp"))
+         .write.partitionBy("timestamp_day").parquet(layout.counts))
+    create_table_if_missing(spark, "postcode_view_count", PUBLIC_SCHEMA, ["timestamp_day"], layout.counts)
 
 
 def read_counts(spark: SparkSession, layout: CountLayout) -> DataFrame:

@@ -30,6 +30,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def create_table_if_missing(spark: SparkSession, name: str, schema: T.StructType, partition_cols: list[str],
+                            location: str) -> None:
+    """Declare a Parquet table over ``location`` with a fixed schema and partitioning.
+
+    Uses ``CREATE TABLE IF NOT EXISTS`` in the session catalog; an existing
+    table or folder is left as it is.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_cols)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet "
+              f"PARTITIONED BY ({parts}) LOCATION '{location}'")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table, or an empty one with ``schema`` if it does not exist yet."""
     if exists(spark, path):
