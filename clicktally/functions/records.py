@@ -37,8 +37,6 @@ _DIGITS = r"^-?[0-9]+\z"
 _KNOWN = ", ".join(f"'{k}'" for k in EVENT_FIELDS)
 
 
-def _field(name: str) -> Column:
-    return F.col("_obj").getItem(name)
 
 
 def _type(name: str) -> Column:
@@ -147,19 +145,8 @@ def apply_contract(out: DataFrame, keep_columns) -> DataFrame:
 _OUTPUTS = ("userId", "postcode", "webpage", "ts_ms", "reason", "valid", "countable")
 
 
-def distinct_records(topic: DataFrame) -> DataFrame:
-    """One row per topic record (kafka_partition, kafka_offset).
-
-    Rows that share a position are copies of one record read twice, so any
-    of them may stand for it.  Producer retries (same bytes at a new offset)
-    are separate records and all stay.
-    """
-    return topic.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
-def parsed_records(topic: DataFrame) -> DataFrame:
-    """Distinct topic records with decoded fields and their verdict."""
-    return parse_messages(distinct_records(topic))
 
 
 def page_view_columns(ts_ms: str = "ts_ms") -> list[Column]:

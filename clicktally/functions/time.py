@@ -30,9 +30,6 @@ def millis_to_ts(ms) -> Column:
     return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
 
 
-def ts_to_millis(ts) -> Column:
-    """Epoch milliseconds of an instant."""
-    return F.unix_millis(_col(ts))
 
 
 def window_start_ms(ms, size_ms: int = WINDOW_MS) -> Column:
@@ -60,7 +57,3 @@ def trunc_utc(ts, unit_us: int) -> Column:
     us = F.unix_micros(_col(ts))
     return F.timestamp_micros(us - F.pmod(us, F.lit(unit_us)))
 
-
-def millis_between(later, earlier) -> Column:
-    """Milliseconds from instant ``earlier`` to instant ``later``."""
-    return F.unix_millis(_col(later)) - F.unix_millis(_col(earlier))

@@ -234,9 +234,6 @@ def _keyed_carry(ranged: DataFrame, keys: list, full: list, value: str, how: str
                           *[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)])
 
 
-def running_max(df: DataFrame, order: Sequence[str], value: str, **kw) -> DataFrame:
-    """Running maximum of ``value`` along ``order`` (see ``ordered_scan``)."""
-    return ordered_scan(df, order, value, "max", **kw)
 
 
 def row_numbers(df: DataFrame, order: Sequence[str], out: str, blocks: int = 200) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.records import (apply_contract, encode_event, parse_messages, parse_object,
                                           page_view_columns)
-from clicktally.functions.time import (US_PER_MINUTE, millis_to_ts, trunc_utc, utc_day, utc_day_of_ms)
+from clicktally.functions.time import US_PER_MINUTE, trunc_utc, utc_day, utc_day_of_ms
 from clicktally.operators.ordered_scan import ordered_scan
 from clicktally.settings import scan_blocks
-from clicktally.sources.tables import read_table, read_topic
+from clicktally.sources.tables import read_topic
 from clicktally.plans.reference_sql import with_records
 
 POS = ["kafka_partition", "kafka_offset"]
