@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.functions.records import parse_messages
-from clicktally.functions.time import millis_to_ts, utc_day, window_start_ms
+from clicktally.functions.time import US_PER_MINUTE, millis_to_ts, trunc_utc, utc_day, window_start_ms
 from clicktally.operators.upsert import upsert
-from clicktally.plans.history import minute_counts
 from clicktally.sources.tables import read_table, read_topic
 from clicktally.plans.reference_sql import with_records
 
@@ -65,44 +64,46 @@ def windows_to_repair(late: DataFrame) -> DataFrame:
     return dec.select(F.col("postcode").alias("postCode"), F.col("window_start").alias("timestamp")).distinct()
 
 
-def recount_windows(page_view: DataFrame, windows: DataFrame) -> DataFrame:
-    """Absolute page_view counts of the given windows (0 where none).
+def repaired_counts(page_view: DataFrame, windows: DataFrame) -> DataFrame:
+    """Absolute page_view counts of the given windows that hold at least one view.
 
-    The windows are matched on their day too, so a day-partitioned page_view
-    is pruned to the days that need repair.
+    page_view is matched on postcode, UTC day and window start in one
+    semi-join: a day-partitioned page_view is pruned to the days that need
+    repair, and the window list is read once.
     """
-    w = windows.withColumn("timestamp_day", utc_day("timestamp"))
-    days = w.select("timestamp_day").distinct()
-    pv = page_view.join(days, "timestamp_day", "left_semi")
-    counts = minute_counts(pv.join(w.select("postCode", "timestamp_day").distinct(),
-                                   ["postCode", "timestamp_day"], "left_semi"))
-    return (w.join(counts, ["postCode", "timestamp"], "left")
+    w = windows.select("postCode", F.col("timestamp").alias("_ws"), utc_day("timestamp").alias("timestamp_day"))
+    pv = page_view.select("postCode", "timestamp_day", trunc_utc("timestamp", US_PER_MINUTE).alias("_ws"))
+    return (pv.join(w, ["postCode", "timestamp_day", "_ws"], "left_semi")
+            .groupBy("postCode", F.col("_ws").alias("timestamp")).agg(F.count("*").alias("count")))
+
+
+def recount_windows(page_view: DataFrame, windows: DataFrame) -> DataFrame:
+    """Absolute page_view counts of the given windows, 0 where a window has no views."""
+    counts = repaired_counts(page_view, windows)
+    return (windows.join(counts, ["postCode", "timestamp"], "left")
             .select("postCode", "timestamp", F.coalesce("count", F.lit(0)).alias("count")))
 
 
-def backfill(counts_table: DataFrame, page_view: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The count table after the repair, and the recounts it applied.
+def backfill(counts_table: DataFrame, page_view: DataFrame, windows: DataFrame) -> DataFrame:
+    """The count table after the repair.
 
-    Repaired windows with at least one page view get their absolute recount;
-    windows with none leave the table unchanged.
+    Repaired windows with at least one page view get their absolute recount,
+    replacing any stored count; windows with none leave the table unchanged.
     """
-    recounts = recount_windows(page_view, windows)
-    return upsert(counts_table, recounts.filter(F.col("count") >= 1)), recounts
+    return upsert(counts_table, repaired_counts(page_view, windows))
 
 
 def backfill_counts(spark: SparkSession, root: str) -> DataFrame:
     """The count table after recounting every window the late-event topic names."""
     state = read_table(spark, root, "view_count_state")
-    table, _ = backfill(state, read_table(spark, root, "page_view_history"),
-                        windows_to_repair(late_topic(spark, root)))
-    return table
+    return backfill(state, read_table(spark, root, "page_view_history"), windows_to_repair(late_topic(spark, root)))
 
 
 def backfill_changes(spark: SparkSession, root: str) -> DataFrame:
     """For each repaired window: stored count before, recount after and the action."""
     state = read_table(spark, root, "view_count_state")
-    recounts = recount_windows(read_table(spark, root, "page_view_history"),
-                               windows_to_repair(late_topic(spark, root)))
+    windows = windows_to_repair(late_topic(spark, root)).persist()
+    recounts = recount_windows(read_table(spark, root, "page_view_history"), windows)
     j = (recounts.withColumnRenamed("count", "new_count")
          .join(state.withColumnRenamed("count", "old_count"), ["postCode", "timestamp"], "left"))
     action = (F.when(F.col("new_count") == 0, "none")

@@ -145,21 +145,21 @@ def implausible_timestamps(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("problem").isNotNull()))
 
 
-def _valid_events(spark, root) -> DataFrame:
-    return (parse_messages(topic(spark, root)).filter("valid")
-            .select(*POS, "ingest_ts", "userId", "postcode", "webpage", "ts_ms").distinct())
+def _valid_events(spark, root, *cols) -> DataFrame:
+    """Distinct valid records with only the chosen columns (so long pages are not shuffled)."""
+    return parse_messages(topic(spark, root)).filter("valid").select(*POS, *cols).distinct()
 
 
 def distinct_users_per_postcode_day(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct users and views per postcode and event day."""
-    ev = _valid_events(spark, root)
+    ev = _valid_events(spark, root, "userId", "postcode", "ts_ms")
     return (ev.groupBy(utc_day_of_ms("ts_ms").alias("event_day"), "postcode")
             .agg(F.countDistinct("userId").alias("users"), F.count("*").alias("views")))
 
 
 def approx_distinct_users_per_postcode_day(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct users (about 1% error) and exact views."""
-    ev = _valid_events(spark, root)
+    ev = _valid_events(spark, root, "userId", "postcode", "ts_ms")
     return (ev.groupBy(utc_day_of_ms("ts_ms").alias("event_day"), "postcode")
             .agg(F.approx_count_distinct("userId", 0.01).cast("bigint").alias("users_approx"),
                  F.count("*").alias("views")))
