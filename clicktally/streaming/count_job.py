@@ -11,7 +11,8 @@ runs as one ``foreachBatch`` query with no native watermark.  In batch ``i``:
    latest": a retried batch must not see its own) and classify the records
    in arrival order, seeded with it;
 4. publish the too-late records as JSON to the late sink under ``batch_id=i``;
-5. add the accepted counts to the running totals, only once per batch id:
+5. record what the batch adds to each window under ``batch_id=i``, and add
+   the accepted counts to the running totals, only once per batch id:
    a total last changed by batch ``i`` itself is rebuilt from its base;
 6. save the new largest event time under ``i``;
 7. upsert the fired windows touched by the batch, and those it newly fired,
@@ -57,6 +58,13 @@ LATE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
+INCREMENTS_SCHEMA = T.StructType([
+    T.StructField("postCode", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("added", T.LongType()),
+    T.StructField("too_late", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
 PUBLIC_SCHEMA = T.StructType(COUNT_SCHEMA.fields + [T.StructField("timestamp_day", T.DateType())])
 
 
@@ -71,6 +79,19 @@ class CountLayout:
         self.late = folder(root, "late_events")
         self.quarantine = folder(root, "quarantine")
         self.positions = folder(root, "positions")
+        self.increments = folder(root, "increments")
+
+
+def seed_progress(spark: SparkSession, layout: CountLayout, batch_id: int, max_event_ms: int | None) -> None:
+    """Record the largest event time seen before ``batch_id`` (e.g. from another job's log)."""
+    overwrite_partitions(spark.createDataFrame([(max_event_ms, batch_id - 1)], PROGRESS_SCHEMA),
+                         layout.progress, ["batch_id"])
+
+
+def batch_increments(spark: SparkSession, layout: CountLayout, batch_id: int) -> DataFrame:
+    """What one batch added to each window: accepted and too-late records."""
+    return (spark.read.schema(INCREMENTS_SCHEMA).parquet(layout.increments)
+            .filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id"))
 
 
 def ensure_count_table(spark: SparkSession, layout: CountLayout, initial: DataFrame | None = None) -> None:
@@ -117,11 +138,14 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
         late = classified.filter(F.col("status") == "too_late")
         overwrite_partitions(late.select("kafka_partition", "kafka_offset", encode_event().alias("value"), tag),
                              layout.late, ["batch_id"])
-        increments = (classified.filter(F.col("status") != "too_late")
-                      .groupBy(F.col("postcode").alias("postCode"), "window_start")
-                      .agg(F.count("*").alias("inc"))
-                      .withColumnRenamed("window_start", "timestamp")
-                      .withColumn("timestamp_day", utc_day("timestamp")))
+        per_window = (classified.groupBy(F.col("postcode").alias("postCode"), F.col("window_start").alias("timestamp"))
+                      .agg(F.count(F.when(F.col("status") != "too_late", 1)).alias("added"),
+                           F.count(F.when(F.col("status") == "too_late", 1)).alias("too_late")))
+        overwrite_partitions(per_window.select("*", tag), layout.increments, ["batch_id"])
+        increments = (spark.read.schema(INCREMENTS_SCHEMA).parquet(layout.increments)
+                      .filter((F.col("batch_id") == F.lit(batch_id)) & (F.col("added") > 0))
+                      .select("postCode", "timestamp", F.col("added").alias("inc"),
+                              utc_day("timestamp").alias("timestamp_day")))
         batch_max = classified.agg(F.max("ts_ms")).first()[0]
         new_max = max(x for x in (seed, batch_max) if x is not None) if (seed, batch_max) != (None, None) else None
 
