@@ -67,6 +67,11 @@ def _windows(spark, root):
     return c, window_status_counts(c, largest_event_ms(c))
 
 
+def window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per (postcode, window): records by status and whether the window fired."""
+    return _windows(spark, root)[1]
+
+
 def flushed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Accepted counts per window when the bounded input is flushed."""
     _, w = _windows(spark, root)

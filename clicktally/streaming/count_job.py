@@ -122,6 +122,19 @@ def _rewrite_days(spark: SparkSession, path: str, schema: T.StructType, changed:
                          path, partition_cols)
 
 
+def upsert_count_table(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
+    """Upsert (postCode, timestamp, count) rows into the day-partitioned count table at ``path``.
+
+    New rows replace stored counts by key; only the day partitions they
+    touch are rewritten, so applying the same rows twice changes nothing.
+    """
+    rows = new_rows.select("postCode", "timestamp", "count", utc_day("timestamp").alias("timestamp_day")).persist()
+    try:
+        _rewrite_days(spark, path, PUBLIC_SCHEMA, rows, lambda cur, new: upsert(cur, new), ["timestamp_day"])
+    finally:
+        rows.unpersist()
+
+
 def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: int) -> None:
     """Process one micro-batch of topic-log rows (steps 1-7 above)."""
     spark = batch.sparkSession
@@ -176,12 +189,8 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
             if seed is not None:
                 since = F.timestamp_millis(F.lit(seed - WINDOW_MS - DISORDER_MS))
                 newly = newly.filter((F.col("timestamp_day") >= utc_day(since)) & (F.col("timestamp") > since))
-            publish = (touched.unionByName(newly).filter(threshold)
-                       .select("postCode", "timestamp", "count", "timestamp_day").distinct())
-            publish = publish.persist()
-            _rewrite_days(spark, layout.counts, PUBLIC_SCHEMA, publish,
-                          lambda cur, new: upsert(cur, new), ["timestamp_day"])
-            publish.unpersist()
+            publish = touched.unionByName(newly).filter(threshold).select("postCode", "timestamp", "count").distinct()
+            upsert_count_table(spark, layout.counts, publish)
         log_positions(parsed, batch_id, layout.positions)
     finally:
         parsed.unpersist()
