@@ -51,7 +51,8 @@ def _integer(name: str, tname: str, sql_type: str) -> Column:
     """An integer field: a JSON integer, or a string of decimal digits."""
     text = _as(name, "string")
     return (F.when(F.col(tname) == "BIGINT", _as(name, sql_type))
-             .when((F.col(tname) == "STRING") & text.rlike(_DIGITS), F.expr(f"try_cast(try_variant_get(_obj['{name}'], '$', 'string') AS {sql_type})")))
+             .when((F.col(tname) == "STRING") & text.rlike(_DIGITS),
+                   F.expr(f"try_cast(try_variant_get(_obj['{name}'], '$', 'string') AS {sql_type})")))
 
 
 def _raw_number(name: str) -> Column:

@@ -9,12 +9,12 @@ instead of adding to it.  Tables are plain Parquet folders.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktally.sources.tables import spread
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -64,12 +64,15 @@ def new_records(spark: SparkSession, batch: DataFrame, batch_id: int, positions_
     """Rows of ``batch`` whose position no earlier batch has taken, one per position.
 
     Records read twice arrive as identical rows, possibly in different
-    micro-batches.  Each batch logs its positions under its ``batch_id``;
+    micro-batches; within a batch a hash ``distinct`` over the whole row
+    removes them without sorting the message bytes, and its shuffle also
+    spreads the batch over the cluster for decoding.  Each batch logs its
+    positions under its ``batch_id``;
     later batches drop positions already logged by earlier ones.  The log is
     partitioned by topic partition and offset block, and only the blocks of
     the batch's offset range per partition are read.
     """
-    rows = spread(batch).dropDuplicates(["kafka_partition", "kafka_offset"])
+    rows = batch.distinct()
     if not exists(spark, positions_path):
         return rows
     ranges = rows.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset")).collect()
@@ -94,5 +97,18 @@ def log_positions(records: DataFrame, batch_id: int, positions_path: str) -> Non
                          positions_path, ["batch_id", "kafka_partition", "offset_block"])
 
 
+def run_concurrently(*writes) -> None:
+    """Run independent writes of one micro-batch as concurrent Spark jobs.
+
+    Each write alone rarely fills the cluster; submitting them together
+    overlaps their scheduling and commit work.  Any failure is raised after
+    all have finished, and the batch is then retried as a whole.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 def folder(root: str, name: str) -> str:
     return os.path.join(root.rstrip("/"), name)
