@@ -283,3 +283,12 @@ x AS (SELECT CAST(ingest_ts AS DATE) AS ingest_day,
 SELECT ingest_day, timestamp_day, count(*) AS rows, datediff('day', timestamp_day, ingest_day) AS days_back
 FROM x GROUP BY ALL
 """)
+RECONCILE_SINKS_SQL = with_records("""
+x AS (SELECT CAST(ingest_ts AS DATE) AS ingest_day, reason,
+             1 + coalesce(list_count(list_filter(regexp_extract_all(hex(value), '..'), lambda b: b = '0A')), 0) AS lines
+      FROM records)
+SELECT ingest_day, count(*) AS records, sum(lines) AS archived_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_rows, count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+       count(*) FILTER (WHERE reason IS NULL) + count(*) FILTER (WHERE reason IS NOT NULL) = count(*) AS balanced
+FROM x GROUP BY ingest_day
+""")

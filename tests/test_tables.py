@@ -102,3 +102,22 @@ def test_compaction_laws_on_archive_table(spark, data_dir):
     assert small_per_bucket.filter(F.col("count") > 1).count() == 0
     assert files.filter((F.col("largest") >= 1024) & (F.col("inputs") > 1)).count() == 0
     assert files.select("file").distinct().count() == files.count()
+
+
+def test_raw_archive_round_trip(spark, data_dir):
+    """Archived lines per bucket equal each distinct message decoded and split at newlines."""
+    from collections import Counter
+    from clicktally.plans.topic import reconcile_sinks
+    from clicktally.streaming.raw_ingest import raw_archive_write
+    root = f"{data_dir}/sf0.001"
+    got = Counter((r["year"], r["month"], r["day"], r["line"]) for r in raw_archive_write(spark, root).collect())
+    want = Counter()
+    topic = spark.read.parquet(f"{root}/pageview_topic.parquet").distinct().collect()
+    for r in topic:
+        text = "" if r["value"] is None else bytes(r["value"]).decode("utf-8", "replace")
+        ts = r["ingest_ts"].astimezone(datetime.timezone.utc) if r["ingest_ts"].tzinfo else r["ingest_ts"]
+        for line in text.split("\n"):
+            want[(ts.year, ts.month, ts.day, line)] += 1
+    assert got == want
+    lines = sum(r["archived_lines"] for r in reconcile_sinks(spark, root).collect())
+    assert lines == sum(want.values())
