@@ -37,8 +37,8 @@ from clicktally.operators.upsert import upsert
 from clicktally.plans.topic import quarantine_rows
 from clicktally.settings import DISORDER_MS, WINDOW_MS, scan_blocks, scratch_dir
 from clicktally.sources.tables import COUNT_SCHEMA
-from clicktally.streaming.tables import (create_table_if_missing, exists, folder, log_positions, new_records, overwrite_partitions,
-                                         read_or_empty)
+from clicktally.streaming.tables import (create_table_if_missing, exists, folder, log_positions, new_records,
+                                         overwrite_partitions, read_or_empty, run_concurrently)
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("postCode", T.StringType()),
@@ -140,26 +140,35 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
     spark = batch.sparkSession
     tag = F.lit(batch_id).cast("bigint").alias("batch_id")
     parsed = parse_messages(new_records(spark, batch, batch_id, layout.positions)).persist()
-    classified = None
+    found = {}
     try:
-        overwrite_partitions(quarantine_rows(parsed.filter(~F.col("countable"))).select("*", tag),
-                             layout.quarantine, ["batch_id"])
-        events = parsed.filter("countable").select(*EVENT_COLUMNS)
-        progress = read_or_empty(spark, layout.progress, PROGRESS_SCHEMA)
-        seed = progress.filter(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_event_ms")).first()[0]
-        classified = classify(events, seed_ms=seed, blocks=blocks).persist()
-        late = classified.filter(F.col("status") == "too_late")
-        overwrite_partitions(late.select("kafka_partition", "kafka_offset", encode_event().alias("value"), tag),
-                             layout.late, ["batch_id"])
+        parsed.count()
+
+        def judge():
+            events = parsed.filter("countable").select(*EVENT_COLUMNS)
+            progress = read_or_empty(spark, layout.progress, PROGRESS_SCHEMA)
+            found["seed"] = progress.filter(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_event_ms")).first()[0]
+            found["classified"] = classify(events, seed_ms=found["seed"], blocks=blocks).persist()
+
+        run_concurrently(
+            lambda: overwrite_partitions(quarantine_rows(parsed.filter(~F.col("countable"))).select("*", tag),
+                                         layout.quarantine, ["batch_id"]),
+            judge)
+        seed, classified = found["seed"], found["classified"]
         per_window = (classified.groupBy(F.col("postcode").alias("postCode"), F.col("window_start").alias("timestamp"))
                       .agg(F.count(F.when(F.col("status") != "too_late", 1)).alias("added"),
                            F.count(F.when(F.col("status") == "too_late", 1)).alias("too_late")))
-        overwrite_partitions(per_window.select("*", tag), layout.increments, ["batch_id"])
+        late = classified.filter(F.col("status") == "too_late")
+        run_concurrently(
+            lambda: overwrite_partitions(late.select("kafka_partition", "kafka_offset", encode_event().alias("value"),
+                                                     tag), layout.late, ["batch_id"]),
+            lambda: overwrite_partitions(per_window.select("*", tag), layout.increments, ["batch_id"]),
+            lambda: found.update(batch_max=classified.agg(F.max("ts_ms")).first()[0]))
         increments = (spark.read.schema(INCREMENTS_SCHEMA).parquet(layout.increments)
                       .filter((F.col("batch_id") == F.lit(batch_id)) & (F.col("added") > 0))
                       .select("postCode", "timestamp", F.col("added").alias("inc"),
                               utc_day("timestamp").alias("timestamp_day")))
-        batch_max = classified.agg(F.max("ts_ms")).first()[0]
+        batch_max = found["batch_max"]
         new_max = max(x for x in (seed, batch_max) if x is not None) if (seed, batch_max) != (None, None) else None
 
         def add(current: DataFrame, inc: DataFrame) -> DataFrame:
@@ -194,8 +203,8 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
         log_positions(parsed, batch_id, layout.positions)
     finally:
         parsed.unpersist()
-        if classified is not None:
-            classified.unpersist()
+        if "classified" in found:
+            found["classified"].unpersist()
 
 
 def run_count_job(stream: DataFrame, layout: CountLayout, checkpoint: str, initial: DataFrame | None = None,
