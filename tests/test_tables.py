@@ -121,3 +121,41 @@ def test_raw_archive_round_trip(spark, data_dir):
     assert got == want
     lines = sum(r["archived_lines"] for r in reconcile_sinks(spark, root).collect())
     assert lines == sum(want.values())
+
+
+def test_lateness_quantile_ranks(spark, data_dir):
+    """Each quantile is a lag of its day whose rank is within 1% of the exact rank ceil(q * records)."""
+    import math
+    from clicktally.operators.lateness import countable_events
+    root = f"{data_dir}/sf0.01"
+    ev = (countable_events(spark.read.parquet(f"{root}/pageview_topic.parquet"))
+          .select("kafka_partition", "kafka_offset", "ingest_ts", "ts_ms").distinct()
+          .select(F.to_date("ingest_ts").alias("d"), (F.unix_millis("ingest_ts") - F.col("ts_ms")).alias("lag")))
+    lags = {}
+    for r in ev.collect():
+        lags.setdefault(r["d"], []).append(r["lag"])
+    for r in approx_lateness_quantiles(spark, root).collect():
+        day = sorted(lags[r["ingest_day"]])
+        assert r["records"] == len(day)
+        for q, v in ((0.5, r["p50_ms"]), (0.9, r["p90_ms"]), (0.99, r["p99_ms"])):
+            exact = math.ceil(q * len(day))
+            lo, hi = day.index(v) + 1, len(day) - day[::-1].index(v)
+            assert lo - 0.01 * len(day) <= exact <= hi + 0.01 * len(day)
+
+
+def test_encode_and_republish_round_trip(spark, data_dir):
+    from clicktally.functions.records import parse_messages
+    from clicktally.plans.history import republish_history
+    from clicktally.plans.topic import decode_events, encode_events
+    root = f"{data_dir}/sf0.001"
+    enc = encode_events(spark, root)
+    back = parse_messages(enc.withColumn("value", F.col("value").cast("binary"))).select(
+        "kafka_partition", "kafka_offset", "userId", "postcode", "webpage", "ts_ms")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, decode_events(spark, root).collect()))
+    rep = republish_history(spark, root)
+    dec = parse_messages(rep.select(F.col("value").cast("binary").alias("value"), F.col("userId").alias("u"),
+                                    F.col("postcode").alias("p"), F.col("webpage").alias("w"), F.col("ts_ms").alias("t")))
+    assert dec.filter(~F.col("valid")).count() == 0
+    assert dec.filter((F.col("userId") != F.col("u")) | (F.col("postcode") != F.col("p"))
+                      | (F.col("webpage") != F.col("w")) | (F.col("ts_ms") != F.col("t"))).count() == 0
+    assert rep.count() == spark.read.parquet(f"{root}/page_view_history.parquet").count()
