@@ -70,3 +70,17 @@ def test_raw_ingest_restart_neither_loses_nor_repeats(spark, tmp_path):
     lines = ri.read_archive(spark, layout.archive)
     assert lines.count() == 14
     assert lines.filter(F.col("year") == 2024).count() == 14
+
+
+def test_empty_batches_and_inputs(spark, tmp_path):
+    from clicktally.operators.lateness import classify, countable_events, largest_event_ms, window_status_counts
+    empty = spark.createDataFrame([], TOPIC_DDL)
+    c = classify(countable_events(empty), blocks=2)
+    assert c.count() == 0 and largest_event_ms(c) is None
+    assert window_status_counts(c, None).count() == 0
+    layout = cj.CountLayout(str(tmp_path / "out"))
+    cj.ensure_count_table(spark, layout)
+    cj.count_batch(empty, 0, layout, blocks=2)
+    cj.count_batch(spark.createDataFrame(topic_rows(SPLITS[0]), TOPIC_DDL), 1, layout, blocks=2)
+    cj.count_batch(empty, 2, layout, blocks=2)
+    assert [tuple(r) for r in cj.read_counts(spark, layout).collect()] == [("A", window_ts(0), 3)]
