@@ -86,3 +86,29 @@ def test_alias_recovery(spark):
                                "kafka_partition int, kafka_offset bigint, ingest_ts timestamp, value binary")
     got = recover_aliased(parse_object(df)).collect()
     assert [(r["kafka_offset"], r["userId"], r["postCode"]) for r in got] == [(0, 7, "SW19")]
+
+
+def test_alias_recovery_on_topic(spark, data_dir):
+    """Recovered records are exactly the invalid ones that become valid once user_id is read as userId."""
+    import json
+    from clicktally.plans.topic import recover_aliased_events
+    root = f"{data_dir}/sf0.01"
+    got = {(r["kafka_partition"], r["kafka_offset"]): r["userId"] for r in recover_aliased_events(spark, root).collect()}
+    topic_df = spark.read.parquet(f"{root}/pageview_topic.parquet").distinct()
+    judged = {(r["kafka_partition"], r["kafka_offset"]): r for r in parse_messages(topic_df).collect()}
+    assert got and all(judged[k]["reason"] == "unknown_field" for k in got)
+    renamed = []
+    for k, r in judged.items():
+        if r["valid"] or r["value"] is None:
+            continue
+        try:
+            obj = json.loads(bytes(r["value"]).decode("utf-8"))
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and "user_id" in obj and "userId" not in obj:
+            obj["userId"] = obj.pop("user_id")
+            renamed.append((k[0], k[1], None, bytearray(json.dumps(obj).encode())))
+    rejudged = parse_messages(spark.createDataFrame(renamed, "kafka_partition int, kafka_offset bigint, "
+                                                              "ingest_ts timestamp, value binary")).collect()
+    want = {(r["kafka_partition"], r["kafka_offset"]): r["userId"] for r in rejudged if r["valid"]}
+    assert got == want
