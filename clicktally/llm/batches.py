@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicktally.llm.words import text_slices
 from clicktally.settings import ensure_checkpoint_dir
@@ -29,3 +30,17 @@ def keep(df: DataFrame) -> DataFrame:
     """Write a table once to the shared checkpoint folder, so that later steps read it back."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def text_function(function: Callable[[pa.Array], pa.Array], kind: str):
+    """A column function over texts, run on slices of bounded size.
+
+    It counts as non-deterministic only so that Spark evaluates it once where
+    its result is both filtered and returned.
+    """
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [function(texts.slice(at, to - at)) for at, to in text_slices(texts)]
+        return pa.concat_arrays(parts) if parts else function(texts)
+
+    return F.arrow_udf(run, kind).asNondeterministic()
