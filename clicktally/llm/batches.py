@@ -8,17 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.llm.words import text_slices
+from clicktally.llm.words import SLICE_BYTES, text_slices
 from clicktally.settings import ensure_checkpoint_dir
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
-               text: str = "text") -> DataFrame:
+               limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` to slices of rows whose texts together have a bounded size."""
 
     def run(batches):
         for batch in batches:
-            for at, to in text_slices(batch.column(text)):
+            for at, to in text_slices(batch.column("text"), limit):
                 result = function(batch.slice(at, to - at))
                 if result is not None:
                     yield result

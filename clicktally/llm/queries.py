@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm import decontamination, language, pieces, quality, simhash
+from clicktally.llm import decontamination, language, pieces, quality, simhash, substrings
 from clicktally.llm.ngrams import held_out
 from clicktally.sources.tables import read_table
 
@@ -42,6 +42,12 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         (F.col("found.n_hit") > 0).alias("contaminated"), "found.near_items")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that an earlier document holds."""
+    found = substrings.remove_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's tokens, and the digest of the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)

@@ -111,3 +111,10 @@ def split_words(column: pa.Array, separators: np.ndarray = SPACES, lower: bool =
     values[~inside[1:-1]] = 0
     hashes = np.add.reduceat(values, start) * inverse[start]
     return Words(data, start, end, text, mix(hashes + (end - start).astype(np.uint64)), first)
+
+
+def polynomial_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the values in each range, the same wherever the range lies."""
+    power, inverse = _power_tables(len(values) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * power[:len(values)])])
+    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
