@@ -54,11 +54,11 @@ def _paths(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     edges = np.diff(np.append(begins, len(at)))
     at, node, text = at[begins], node[begins], text[begins]
     path = polynomial_hash(words.hash, at, at + edges + window - 1)
-    doc = batch.column("doc_id").to_numpy()[text]
+    doc, tag = (batch.column(c).to_numpy()[text] for c in ("doc_id", "tag"))
     at = at - words.first[text]
 
     order = np.lexsort((doc, path, node))
-    node, path, doc, at, edges = (x[order] for x in (node, path, doc, at, edges))
+    node, path, doc, tag, at, edges = (x[order] for x in (node, path, doc, tag, at, edges))
     new_node = np.concatenate([[True], node[1:] != node[:-1]])
     new_path = new_node | np.concatenate([[True], path[1:] != path[:-1]])
     nodes, paths = np.flatnonzero(new_node), np.flatnonzero(new_path)
@@ -69,11 +69,11 @@ def _paths(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     told = np.flatnonzero(new_node & shared & branches)
     # Rows that need no answer are spread evenly instead of meeting at their node.
     meets = np.where(state == ASKED, node, path ^ (doc.astype(np.uint64) << np.uint64(20)) ^ at.astype(np.uint64))
-    rows = [np.concatenate([x, x[told]]) for x in (meets, path, doc, at, edges, state)]
-    rows[0][len(node):], rows[5][len(node):] = node[told], TOLD
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int8())
+    rows = [np.concatenate([x, x[told]]) for x in (meets, path, doc, tag, at, edges, state)]
+    rows[0][len(node):], rows[-1][len(node):] = node[told], TOLD
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int8())
     return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64) if x.dtype == np.uint64 else x).cast(k)
-                                       for x, k in zip(rows, kinds)], ["node", "path", "doc_id", "at", "edges", "state"])
+                                       for x, k in zip(rows, kinds)], ["node", "path", "doc_id", "tag", "at", "edges", "state"])
 
 
 def _open_edges(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
@@ -89,8 +89,8 @@ def _open_edges(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
     text = np.repeat(text, count)
     return pa.RecordBatch.from_arrays([
-        pa.array(edge[at].view(np.int64)), pa.array(smallest[at].view(np.int64)), batch.column("doc_id").take(pa.array(text)),
-        pa.array((at - words.first[text]).astype(np.int32))], ["edge", "node", "doc_id", "at"])
+        pa.array(edge[at].view(np.int64)), pa.array(smallest[at].view(np.int64)), *(batch.column(c).take(pa.array(text)) for c in ("doc_id", "tag")),
+        pa.array((at - words.first[text]).astype(np.int32))], ["edge", "node", "doc_id", "tag", "at"])
 
 
 def span_arrays(spans: pa.Array) -> tuple[np.ndarray, ...]:
@@ -129,12 +129,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slice_bytes: int
     stay, joined by one blank.  Words are parted by ASCII white space; repeats
     are judged on the given texts, not on what is left of them.  A null text
     has no words.  Rows without a ``doc_id`` stay whole and remove nothing;
-    rows that repeat a ``doc_id`` are taken as copies of one document.  Texts of
-    about ``slice_bytes`` in sum are compared before anything is shuffled.
+    rows that repeat one are judged each, and do not remove from one another.
+    Texts of about ``slice_bytes`` in sum are compared before anything is shuffled.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    document = ["doc_id", "tag"]  # the tag tells different texts under one id apart
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("tag"))
     paths = map_slices(docs.where("doc_id is not null"), lambda x: _paths(x, window),
-                       "node long, path long, doc_id long, at int, edges int, state byte", slice_bytes)
+                       "node long, path long, doc_id long, tag int, at int, edges int, state byte", slice_bytes)
     at_node, on_path = Window.partitionBy("node"), Window.partitionBy("node", "path")
     shared = F.min("doc_id").over(at_node) < F.max("doc_id").over(at_node)
     branches = (F.min("path").over(at_node) < F.max("path").over(at_node)) | (F.max("state").over(at_node) == TOLD)
@@ -142,12 +143,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slice_bytes: int
              .when(F.col("doc_id") > F.min("doc_id").over(on_path), COVERED)
              .when(shared & branches, OPEN).otherwise(ASKED))
     spans = (paths.withColumn("state", state.cast("int")).where(F.col("state").isin(COVERED, OPEN))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "edges", "state")).alias("spans")))
-    texts = docs.join(spans, "doc_id", "left")
+             .groupBy(*document).agg(F.collect_list(F.struct("at", "edges", "state")).alias("spans")))
+    texts = docs.join(spans, document, "left")
 
-    edges = map_slices(texts, lambda x: _open_edges(x, window), "edge long, node long, doc_id long, at int")
+    edges = map_slices(texts, lambda x: _open_edges(x, window), "edge long, node long, doc_id long, tag int, at int")
     sources = edges.groupBy("edge", "node").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
-    covered = (edges.join(sources, ["edge", "node"]).where("doc_id > source").groupBy("doc_id")
+    covered = (edges.join(sources, ["edge", "node"]).where("doc_id > source").groupBy(*document)
                .agg(F.collect_list(F.struct("at", F.lit(1).alias("edges"), F.lit(COVERED).alias("state"))).alias("edges")))
-    return map_slices(texts.join(covered, "doc_id", "left"), lambda x: _strip(x, window),
+    return map_slices(texts.join(covered, document, "left"), lambda x: _strip(x, window),
                       "doc_id long, n_words long, n_removed long, kept string")
