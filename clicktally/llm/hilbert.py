@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.llm.batches import keep
+from clicktally.llm.batches import keep, ranked
 
 # Cells for each dimension, as a power of two.
 BITS = 5
@@ -56,23 +56,6 @@ def as_number(column: Column, kind: str) -> Column:
     return F.coalesce(column.cast("double"), F.lit(-float("inf")))
 
 
-def ranked(df: DataFrame, *order: str) -> DataFrame:
-    """Add ``rank``, each row's place from 0 in the given order, without a single-task sort.
-
-    Rows are sorted in ranges; only the number of rows in each range is summed up.
-    """
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = keep(df.repartitionByRange(width, *order).sortWithinPartitions(*order)
-                .withColumn("_place", F.monotonically_increasing_id()))
-    part = F.shiftright("_place", 33)
-    sizes = rows.groupBy(part.alias("_part")).count().orderBy("_part").collect()
-    before = np.concatenate([[0], np.cumsum([r["count"] for r in sizes])]).tolist()
-    starts = df.sparkSession.createDataFrame([(r["_part"], b) for r, b in zip(sizes, before)], "_part long, _before long")
-    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
-    return rows.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(
-        "rank", F.col("_before") + within).drop("_part", "_place", "_before")
-
-
 def hilbert_shards(df: DataFrame, dimensions: list[str], key: str, shards: int = 16) -> DataFrame:
     """Add ``curve``, ``shard`` and ``slot`` to every row.
 
