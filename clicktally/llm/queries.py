@@ -10,12 +10,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm import decontamination, language, pieces, quality, simhash, substrings
+from clicktally.llm import (decontamination, hilbert, language, pieces, quality, simhash, substrings, top_k,
+                            url_rules)
 from clicktally.llm.ngrams import held_out
 from clicktally.sources.tables import read_table
 
 PREDICTED_GOOD = 0.3
 PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = [url_rules.Rule("block", "net", "/"), url_rules.Rule("allow", "example.net", "/en/"),
+             url_rules.Rule("block", "example.com", "/de/"), url_rules.Rule("allow", "org", "/fr/")]
+SHARDS = 16
+NEIGHBOURS = 20
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in shards of equal row counts, ordered by language, source and size along a Hilbert curve."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    found = hilbert.hilbert_shards(docs, ["lang", "source", "size"], "doc_id", SHARDS)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -32,6 +47,19 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, root, "documents"))
 
 
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block each page, by its URL."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The highest inner products of every twentieth embedding with all others, in steps of 1/64."""
+    rows = read_table(spark, root, "embeddings").where(top_k.usable(F.col("embedding")))
+    whole = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return top_k.top_k(whole, whole.where("vec_id % 20 = 0"), NEIGHBOURS)
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document lies in passages of benchmark items."""
     wanted = decontamination.benchmark_passages(read_table(spark, root, "benchmark"))
@@ -44,8 +72,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that an earlier document holds."""
-    found = substrings.remove_repeats(read_table(spark, root, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    found = substrings.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -101,7 +101,7 @@ def span_arrays(spans: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _strip(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Take the covered words out of each text."""
+    """Cut the covered words, with the white space after them, out of each text."""
     texts = batch.column("text")
     words = split_words(texts)
     change = np.zeros(len(words.hash) + 1, np.int64)
@@ -112,29 +112,36 @@ def _strip(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
         np.add.at(change, words.first[row] + start + count + window - 1, -1)
     gone = np.cumsum(change[:-1]) > 0
     removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
-    data = string_buffers(texts)[0].tobytes()
-    start, end, stays = words.start.tolist(), words.end.tolist(), ~gone
-    kept = []
-    for a, b in zip(words.first, words.first[1:]):
-        kept.append(b" ".join([data[start[i]:end[i]] for i in (a + np.flatnonzero(stays[a:b])).tolist()]))
+    left = texts.to_pylist()
+    data, offsets = string_buffers(texts)
+    for i in np.flatnonzero(removed):
+        own = slice(words.first[i], words.first[i + 1])
+        starts = np.append(words.start[own], offsets[i + 1])
+        edge = np.diff(np.concatenate([[False], gone[own], [False]]).astype(np.int8))
+        cuts = np.stack([starts[edge == 1], starts[edge == -1]], 1).ravel()
+        bounds = np.concatenate([offsets[i:i + 1], cuts, offsets[i + 1:i + 2]]).reshape(-1, 2)
+        left[i] = b"".join(data[x:y].tobytes() for x, y in bounds.tolist()).decode()
     return pa.RecordBatch.from_arrays([
-        batch.column("doc_id"), pa.array(np.diff(words.first)), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())],
-        ["doc_id", "n_words", "n_removed", "kept"])
+        batch.column("doc_id"), batch.column("others"), pa.array(left, pa.string()), pa.array(np.diff(words.first)), pa.array(removed)],
+        ["doc_id", "others", "text", "n_words", "n_removed"])
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Remove each word that lies in ``window`` words which a document with a smaller id holds too.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words that
-    stay, joined by one blank.  Words are parted by ASCII white space; repeats
-    are judged on the given texts, not on what is left of them.  A null text
-    has no words.  Rows without a ``doc_id`` stay whole and remove nothing;
-    rows that repeat one are judged each, and do not remove from one another.
-    Texts of about ``slice_bytes`` in sum are compared before anything is shuffled.
+    Returns the rows of ``docs`` with what is left of their ``text``, and
+    ``n_words`` and ``n_removed``, which replace columns of these names.  Words
+    are parted by ASCII white space; repeats are judged on the given texts, not
+    on what is left of them.  A null text has no words and stays null.  Rows
+    without a ``doc_id`` stay whole and remove nothing; rows that repeat one are
+    judged each, and do not remove from one another.  Texts of about
+    ``slice_bytes`` in sum are compared before anything is shuffled.
     """
     document = ["doc_id", "tag"]  # the tag tells different texts under one id apart
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("tag"))
-    paths = map_slices(docs.where("doc_id is not null"), lambda x: _paths(x, window),
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("tag"),
+                       F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    paths = map_slices(docs.where("doc_id is not null").select("doc_id", "tag", "text"), lambda x: _paths(x, window),
                        "node long, path long, doc_id long, tag int, at int, edges int, state byte", slice_bytes)
     at_node, on_path = Window.partitionBy("node"), Window.partitionBy("node", "path")
     shared = F.min("doc_id").over(at_node) < F.max("doc_id").over(at_node)
@@ -150,5 +157,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slice_bytes: int
     sources = edges.groupBy("edge", "node").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
     covered = (edges.join(sources, ["edge", "node"]).where("doc_id > source").groupBy(*document)
                .agg(F.collect_list(F.struct("at", F.lit(1).alias("edges"), F.lit(COVERED).alias("state"))).alias("edges")))
-    return map_slices(texts.join(covered, document, "left"), lambda x: _strip(x, window),
-                      "doc_id long, n_words long, n_removed long, kept string")
+    found = map_slices(texts.join(covered, document, "left"), lambda x: _strip(x, window),
+                       f"doc_id long, others {dict(docs.dtypes)['others']}, text string, n_words long, n_removed long")
+    return found.select("doc_id", "text", *(F.col("others").getField(c).alias(c) for c in others), "n_words", "n_removed")

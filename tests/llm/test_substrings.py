@@ -40,7 +40,9 @@ def test_repeats_match_a_plain_search(documents, slice_bytes):
     rows += [(3000, None), (3001, ""), (5, "é " * 30), (6, "é " * 30)]
     draw.shuffle(rows)
     found = substrings.remove_repeats(documents(*rows).repartition(5), slice_bytes=slice_bytes).collect()
-    assert sorted(map(tuple, found)) == _expected(rows, 13)
+    assert sorted((r.doc_id, r.n_words, r.n_removed, " ".join((r.text or "").split())) for r in found) == _expected(rows, 13)
+    given = dict(rows)
+    assert all(r.text == given[r.doc_id] and r.source == "text" for r in found if not r.n_removed and r.doc_id > 6)
 
 
 def test_repeated_rows_null_ids_and_an_empty_table(documents):
