@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.llm.batches import map_slices
-from clicktally.llm.words import SLICE_BYTES, Words, polynomial_hash, split_words, string_buffers
+from clicktally.llm.words import SLICE_BYTES, Words, mix, polynomial_hash, split_words, string_buffers
 
 WINDOW_WORDS = 13
 NODE_WORDS = 5
@@ -77,7 +77,11 @@ def _paths(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
 
 
 def _open_edges(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
-    """The single edges of each text's open paths, named by two independent hashes."""
+    """The single edges of each text's open paths, named by two independent hashes.
+
+    An edge that a smaller document of the slice holds too is ``known`` to be
+    covered; such rows are spread evenly instead of meeting at their edge.
+    """
     words = split_words(batch.column("text"))
     edge, _ = words.windows(window)
     smallest, _ = smallest_nodes(words, window)
@@ -88,9 +92,15 @@ def _open_edges(batch: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     first = words.first[text] + start
     at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
     text = np.repeat(text, count)
+    edge, doc = edge[at], batch.column("doc_id").to_numpy()[text]
+    order = np.lexsort((doc, edge))
+    begins = np.concatenate([[True], edge[order][1:] != edge[order][:-1]])
+    known = np.empty(len(edge), bool)
+    known[order] = doc[order] > doc[order][begins][np.cumsum(begins) - 1]
+    edge = np.where(known, mix(edge + (doc << 20).astype(np.uint64) + at.astype(np.uint64)), edge)
     return pa.RecordBatch.from_arrays([
-        pa.array(edge[at].view(np.int64)), pa.array(smallest[at].view(np.int64)), *(batch.column(c).take(pa.array(text)) for c in ("doc_id", "tag")),
-        pa.array((at - words.first[text]).astype(np.int32))], ["edge", "node", "doc_id", "tag", "at"])
+        pa.array(edge.view(np.int64)), pa.array(smallest[at].view(np.int64)), pa.array(doc), batch.column("tag").take(pa.array(text)),
+        pa.array((at - words.first[text]).astype(np.int32)), pa.array(known)], ["edge", "node", "doc_id", "tag", "at", "known"])
 
 
 def span_arrays(spans: pa.Array) -> tuple[np.ndarray, ...]:
@@ -153,9 +163,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slice_bytes: int
              .groupBy(*document).agg(F.collect_list(F.struct("at", "edges", "state")).alias("spans")))
     texts = docs.join(spans, document, "left")
 
-    edges = map_slices(texts, lambda x: _open_edges(x, window), "edge long, node long, doc_id long, tag int, at int")
+    edges = map_slices(texts, lambda x: _open_edges(x, window), "edge long, node long, doc_id long, tag int, at int, known boolean")
     sources = edges.groupBy("edge", "node").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
-    covered = (edges.join(sources, ["edge", "node"]).where("doc_id > source").groupBy(*document)
+    covered = (edges.join(sources, ["edge", "node"], "left").where("known or doc_id > source").groupBy(*document)
                .agg(F.collect_list(F.struct("at", F.lit(1).alias("edges"), F.lit(COVERED).alias("state"))).alias("edges")))
     found = map_slices(texts.join(covered, document, "left"), lambda x: _strip(x, window),
                        f"doc_id long, others {dict(docs.dtypes)['others']}, text string, n_words long, n_removed long")
