@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktally.llm.batches import map_slices, text_function
 from clicktally.llm.ngrams import ngram_buckets, sample_per_class
+from clicktally.llm.words import text_slices
 
 SIZES = (1, 2, 3)
 BITS = 15
@@ -97,8 +98,9 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
     def run(batches):
         counts, texts = np.zeros(1 << BITS, np.int64), 0
-        for batch in batches:
-            for groups in ngram_buckets(batch.column("text"), SIZES, BITS):
+        slices = (batch.column("text").slice(at, to - at) for batch in batches for at, to in text_slices(batch.column("text")))
+        for column in slices:
+            for groups in ngram_buckets(column, SIZES, BITS):
                 seen = np.zeros(1 << BITS, bool)
                 for buckets in groups:
                     seen[buckets] = True
