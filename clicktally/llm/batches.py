@@ -14,8 +14,12 @@ from clicktally.settings import ensure_checkpoint_dir
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
-               limit: int = SLICE_BYTES) -> DataFrame:
-    """Apply ``function`` to slices of rows whose texts together have a bounded size."""
+               limit: int = SLICE_BYTES, finish: Callable[[], None] | None = None) -> DataFrame:
+    """Apply ``function`` to slices of rows whose texts together have a bounded size.
+
+    ``finish`` runs at the end of each partition, and memory that is no longer
+    used is then given back, since Spark keeps its Python workers.
+    """
 
     def run(batches):
         for batch in batches:
@@ -23,6 +27,10 @@ def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
                 result = function(batch.slice(at, to - at))
                 if result is not None:
                     yield result
+        if finish:
+            finish()
+        batch = result = None
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -24,6 +24,9 @@ UNKNOWN_SURFACE = " ⁇ "  # what an unknown id decodes to
 # Encoded words that a worker keeps for the texts to come.
 CACHED_WORDS = 250_000
 
+# Rows that are decoded at a time.
+DECODED_ROWS = 500
+
 _NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -204,21 +207,24 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens], ["doc_id", "tokens"])
 
-    return map_slices(docs.select("doc_id", "text"), run, f"doc_id {dict(docs.dtypes)['doc_id']}, tokens array<int>")
+    return map_slices(docs.select("doc_id", "text"), run, f"doc_id {dict(docs.dtypes)['doc_id']}, tokens array<int>",
+                      finish=lambda: _model(proto.value).cache.clear())
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Replace the column ``tokens`` by the ``text`` it stands for; null tokens give a null text."""
+    """Add the ``text`` that the column ``tokens`` stands for; null tokens give a null text."""
     proto = encoded.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    others = [c for c in encoded.columns if c not in ("tokens", "text")]
+    others = [c for c in encoded.columns if c != "text"]
 
     def run(batches):
         model = _model(proto.value)
         for batch in batches:
-            texts = [None if ids is None else model.decode(ids.values.to_numpy().tolist())
-                     for ids in batch.column("tokens")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())],
-                                             [*others, "text"])
+            for at in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                texts = [None if ids.values is None else model.decode(ids.values.to_numpy().tolist()) for ids in part.column("tokens")]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), pa.array(texts, pa.string())], [*others, "text"])
+        batch = part = None
+        pa.default_memory_pool().release_unused()
 
     kinds = dict(encoded.dtypes)
-    return encoded.select(*others, "tokens").mapInArrow(run, ", ".join([*(f"`{c}` {kinds[c]}" for c in others), "text string"]))
+    return encoded.select(*others).mapInArrow(run, ", ".join([*(f"`{c}` {kinds[c]}" for c in others), "text string"]))

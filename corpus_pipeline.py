@@ -51,8 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The tokens of each document, and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    encoded = pieces.encode(docs, model).withColumn("ids", F.col("tokens"))
-    return pieces.decode(encoded, model).select("doc_id", F.col("ids").alias("tokens"), "text")
+    return pieces.decode(pieces.encode(docs, model), model)
 
 
 STAGES = [
