@@ -50,7 +50,10 @@ def text_function(function: Callable[[pa.Array], pa.Array], kind: str):
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [function(texts.slice(at, to - at)) for at, to in text_slices(texts)]
-        return pa.concat_arrays(parts) if parts else function(texts)
+        result = pa.concat_arrays(parts) if parts else function(texts)
+        parts = None
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(run, kind).asNondeterministic()
 

@@ -22,7 +22,7 @@ SPACE = "▁"  # stands for a blank in pieces
 UNKNOWN_SURFACE = " ⁇ "  # what an unknown id decodes to
 
 # Encoded words that a worker keeps for the texts to come.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 
 # Rows that are decoded at a time.
 DECODED_ROWS = 500

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.llm.batches import map_slices
-from clicktally.llm.words import SLICE_BYTES, Words, mix, polynomial_hash, split_words, string_buffers
+from clicktally.llm.words import Words, mix, polynomial_hash, split_words, string_buffers
 
 WINDOW_WORDS = 13
 NODE_WORDS = 5
 
+# Texts of about so many bytes in sum are compared before anything is shuffled.
+COMPARED_BYTES = 1 << 20
+
 # What is known of a path within one slice of texts.
 ASKED, COVERED, OPEN, TOLD = range(4)
 
@@ -136,7 +139,7 @@ def _strip(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
         ["doc_id", "others", "text", "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, slice_bytes: int = COMPARED_BYTES) -> DataFrame:
     """Remove each word that lies in ``window`` words which a document with a smaller id holds too.
 
     Returns the rows of ``docs`` with what is left of their ``text``, and

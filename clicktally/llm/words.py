@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, which bounds memory at
 # some 60 bytes for each; a longer text makes a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 # Bytes that part words: white space alone, or everything but 0-9, a-z and
 # the bytes of characters beyond ASCII.
