@@ -17,7 +17,7 @@ US_PER_DAY = 86_400_000_000
 US_PER_HOUR = 3_600_000_000
 US_PER_MINUTE = 60_000_000
 # Largest magnitude of epoch milliseconds that fits a Spark timestamp.
-_MAX_MS = (2**63 - 1) // 1000
+MAX_INSTANT_MS = (2**63 - 1) // 1000
 
 
 def _col(c) -> Column:
@@ -27,22 +27,22 @@ def _col(c) -> Column:
 def millis_to_ts(ms) -> Column:
     """Instant that lies ``ms`` milliseconds after the epoch (null if out of range)."""
     ms = _col(ms)
-    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
-
-
+    return F.when(ms.between(-MAX_INSTANT_MS, MAX_INSTANT_MS), F.timestamp_millis(ms))
 
 
 def window_start_ms(ms, size_ms: int = WINDOW_MS) -> Column:
-    """Start of the tumbling window holding ``ms``: ``ms - pmod(ms, size)``."""
+    """Start of the tumbling window holding ``ms``: ``ms - pmod(ms, size)``.
+
+    The lowest window would start below the 64-bit range; it starts at the
+    lowest number instead.
+    """
     ms = _col(ms)
-    return ms - F.pmod(ms, F.lit(size_ms))
+    return F.coalesce(F.try_subtract(ms, F.pmod(ms, F.lit(size_ms))), F.when(ms.isNotNull(), F.lit(-(2**63)).cast("bigint")))
 
 
 def utc_day_of_ms(ms) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    ms = _col(ms)
-    days = (ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    """UTC calendar date of epoch milliseconds (null if no timestamp can hold them)."""
+    return utc_day(millis_to_ts(ms))
 
 
 def utc_day(ts) -> Column:

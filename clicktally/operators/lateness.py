@@ -16,7 +16,7 @@ so no step puts all rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.records import parse_messages
@@ -53,10 +53,10 @@ def classify(events: DataFrame, *, seed_ms: int | None = None, blocks: int = 200
         scanned = (scanned.withColumn("prev_max_ms", F.greatest("prev_max_ms", seed))
                           .withColumn("max_seen_ms", F.greatest("max_seen_ms", seed)))
     ws = window_start_ms("ts_ms", window_ms)
-    end = F.col("ws_ms") + F.lit(window_ms)
     m = F.col("prev_max_ms")
-    status = (F.when(m >= end + F.lit(disorder_ms + lateness_ms), "too_late")
-               .when(m >= end + F.lit(disorder_ms), "late")
+    # A threshold beyond the 64-bit range is null: no event time can reach it.
+    status = (F.when(m >= F.try_add("ws_ms", F.lit(window_ms + disorder_ms + lateness_ms)), "too_late")
+               .when(m >= F.try_add("ws_ms", F.lit(window_ms + disorder_ms)), "late")
                .otherwise("on_time"))
     return (scanned.withColumn("ws_ms", ws)
                    .withColumn("status", status)
@@ -79,7 +79,7 @@ def window_status_counts(classified: DataFrame, max_event_ms: int | None,
     A window has fired once the largest event time of the input reaches
     ``start + window + disorder``.
     """
-    fired_before = (F.lit(max_event_ms) >= F.col("ws_ms") + F.lit(window_ms + disorder_ms)
+    fired_before = (F.lit(max_event_ms) >= F.try_add("ws_ms", F.lit(window_ms + disorder_ms))
                     if max_event_ms is not None else F.lit(False))
     return (classified.groupBy("postcode", "ws_ms")
             .agg(F.count("*").alias("all_views"),
@@ -110,12 +110,15 @@ def firing_records(classified: DataFrame, windows: DataFrame, blocks: int = 200,
     highs = classified.filter(
         (F.col("ts_ms") == F.col("max_seen_ms"))
         & (F.col("prev_max_ms").isNull() | (F.col("ts_ms") > F.col("prev_max_ms"))))
-    k_hi = F.floor((F.col("max_seen_ms") - F.lit(lag)) / F.lit(window_ms)).cast("bigint")
-    k_lo = F.floor((F.col("prev_max_ms") - F.lit(lag)) / F.lit(window_ms)).cast("bigint")
+    def last_fired(ms: str) -> Column:
+        start = window_start_ms(F.try_subtract(ms, F.lit(lag)), window_ms)
+        return F.round(start / F.lit(window_ms)).cast("bigint")
+
+    k_hi, k_lo = last_fired("max_seen_ms"), last_fired("prev_max_ms")
     firing = (highs.select("kafka_partition", "kafka_offset", "ingest_ts",
                            k_hi.alias("k_hi"), k_lo.alias("k_lo"))
-              .filter(F.col("k_lo").isNull() | (F.col("k_hi") > F.col("k_lo"))))
-    wanted = windows.select((F.col("ws_ms") / F.lit(window_ms)).cast("bigint").alias("k")).distinct()
+              .filter(F.col("k_hi").isNotNull() & (F.col("k_lo").isNull() | (F.col("k_hi") > F.col("k_lo")))))
+    wanted = windows.select(F.round(F.col("ws_ms") / F.lit(window_ms)).cast("bigint").alias("k")).distinct()
     union = (firing.select(F.col("k_hi").alias("key"), F.lit(1).alias("kind"), (-F.col("k_hi")).alias("neg"))
              .unionByName(wanted.select(F.col("k").alias("key"), F.lit(0).alias("kind"),
                                         F.lit(None).cast("bigint").alias("neg"))))

@@ -54,11 +54,14 @@ def too_late_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def postcode_minute_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Views per postcode and event-time minute over every countable record."""
+    """Views per postcode and event-time minute over every countable record.
+
+    Minutes that no timestamp can hold keep a row each, with a null timestamp.
+    """
     ev = _events(spark, root).select(*POS, "postcode", "ts_ms").distinct()
-    return (ev.groupBy(F.col("postcode").alias("postCode"),
-                       millis_to_ts(window_start_ms("ts_ms")).alias("timestamp"))
-            .agg(F.count("*").alias("count")))
+    return (ev.groupBy(F.col("postcode").alias("postCode"), window_start_ms("ts_ms").alias("ws_ms"))
+            .agg(F.count("*").alias("count"))
+            .select("postCode", millis_to_ts("ws_ms").alias("timestamp"), "count"))
 
 
 def _windows(spark, root):

@@ -48,8 +48,8 @@ def page_view_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
-    """Invalid records with their raw bytes, reason and quarantine day."""
-    return (parsed.filter(~F.col("valid"))
+    """Records that have a reason to be refused, with their raw bytes, reason and quarantine day."""
+    return (parsed.filter(F.col("reason").isNotNull())
             .select(*POS, "ingest_ts", "value", "reason", utc_day("ingest_ts").alias("quarantine_day")))
 
 
@@ -134,14 +134,17 @@ def arrival_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 
 def implausible_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    """Valid events whose time is far ahead of arrival, in seconds, or very old."""
+    """Valid events whose time is far ahead of arrival, in seconds, or very old.
+
+    ``lag_ms`` is null where it lies beyond the 64-bit range.
+    """
     rec = parse_messages(topic(spark, root)).filter("valid").select(*POS, "ingest_ts", "ts_ms").distinct()
     arrival = F.unix_millis("ingest_ts")
     t = F.col("ts_ms")
     problem = (F.when(t > arrival + F.lit(60_000), "future")
                 .when((t >= 0) & (t < F.lit(100_000_000_000)), "seconds_unit")
                 .when(t < arrival - F.lit(172_800_000 + 60_000), "ancient"))
-    return (rec.select(*POS, "ts_ms", (arrival - t).alias("lag_ms"), problem.alias("problem"))
+    return (rec.select(*POS, "ts_ms", F.try_subtract(arrival, t).alias("lag_ms"), problem.alias("problem"))
             .filter(F.col("problem").isNotNull()))
 
 

@@ -6,7 +6,8 @@ and one more day of corrections -- and must route what is later still, so it
 runs as one ``foreachBatch`` query with no native watermark.  In batch ``i``:
 
 1. drop positions earlier batches took (records read twice);
-2. quarantine records that cannot be counted;
+2. quarantine records that cannot be counted, and those whose window no
+   timestamp can hold (they still move the watermark);
 3. read the largest event time saved by batches before ``i`` (never "the
    latest": a retried batch must not see its own) and classify the records
    in arrival order, seeded with it;
@@ -26,12 +27,12 @@ checkpoint needs new output folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktally.functions.records import encode_event, parse_messages
-from clicktally.functions.time import utc_day
+from clicktally.functions.time import MAX_INSTANT_MS, millis_to_ts, utc_day, window_start_ms
 from clicktally.operators.lateness import EVENT_COLUMNS, classify
 from clicktally.operators.upsert import upsert
 from clicktally.plans.topic import quarantine_rows
@@ -40,6 +41,9 @@ from clicktally.sources.tables import COUNT_SCHEMA
 from clicktally.streaming.tables import (create_table_if_missing, exists, folder, log_positions, new_records,
                                          overwrite_partitions, read_or_empty, run_concurrently)
 
+# Why a valid event is quarantined if no timestamp can hold its window.
+OUT_OF_RANGE = "time_out_of_range"
+
 TOTALS_SCHEMA = T.StructType([
     T.StructField("postCode", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),
@@ -108,13 +112,22 @@ def read_counts(spark: SparkSession, layout: CountLayout) -> DataFrame:
     return read_or_empty(spark, layout.counts, PUBLIC_SCHEMA).select("postCode", "timestamp", "count")
 
 
+def _instant(ms: int) -> Column:
+    """The instant at ``ms``, or the nearest one that a timestamp can hold."""
+    return F.timestamp_millis(F.lit(max(-MAX_INSTANT_MS, min(MAX_INSTANT_MS, ms))))
+
+
+def _days(rows: DataFrame) -> Column:
+    """Whether a row's day is one of those in ``rows``; days are sent as numbers, since they may lie beyond year 9999."""
+    return F.unix_date("timestamp_day").isin([r[0] for r in rows.select(F.unix_date("timestamp_day")).distinct().collect()])
+
+
 def _rewrite_days(spark: SparkSession, path: str, schema: T.StructType, changed: DataFrame,
                   merge, partition_cols: list[str]) -> None:
     """Rewrite the day partitions that ``changed`` touches with ``merge(current_days, changed)``."""
-    days = [r[0] for r in changed.select("timestamp_day").distinct().collect()]
-    if not days:
+    if changed.isEmpty():
         return
-    current = read_or_empty(spark, path, schema).filter(F.col("timestamp_day").isin(days))
+    current = read_or_empty(spark, path, schema).filter(_days(changed))
     merged = merge(current, changed)
     stage = scratch_dir(spark, "stage")
     merged.write.partitionBy(*partition_cols).parquet(stage)
@@ -150,15 +163,20 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
             found["seed"] = progress.filter(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_event_ms")).first()[0]
             found["classified"] = classify(events, seed_ms=found["seed"], blocks=blocks).persist()
 
+        # Windows that no timestamp can hold have no key in the count table.
+        unstorable = F.col("countable") & millis_to_ts(window_start_ms("ts_ms")).isNull()
+        refused = parsed.filter(~F.col("countable") | unstorable).withColumn(
+            "reason", F.when(unstorable, OUT_OF_RANGE).otherwise(F.col("reason")))
         run_concurrently(
-            lambda: overwrite_partitions(quarantine_rows(parsed.filter(~F.col("countable"))).select("*", tag),
+            lambda: overwrite_partitions(quarantine_rows(refused).select("*", tag),
                                          layout.quarantine, ["batch_id"]),
             judge)
         seed, classified = found["seed"], found["classified"]
-        per_window = (classified.groupBy(F.col("postcode").alias("postCode"), F.col("window_start").alias("timestamp"))
+        stored = classified.filter(F.col("window_start").isNotNull())
+        per_window = (stored.groupBy(F.col("postcode").alias("postCode"), F.col("window_start").alias("timestamp"))
                       .agg(F.count(F.when(F.col("status") != "too_late", 1)).alias("added"),
                            F.count(F.when(F.col("status") == "too_late", 1)).alias("too_late")))
-        late = classified.filter(F.col("status") == "too_late")
+        late = stored.filter(F.col("status") == "too_late")
         run_concurrently(
             lambda: overwrite_partitions(late.select("kafka_partition", "kafka_offset", encode_event().alias("value"),
                                                      tag), layout.late, ["batch_id"]),
@@ -183,20 +201,20 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
                             base.cast("bigint").alias("base"), bid.cast("bigint").alias("batch_id"), "timestamp_day")
 
         increments = increments.persist()
-        touched_days = [r[0] for r in increments.select("timestamp_day").distinct().collect()]
+        touched_days = _days(increments)
         _rewrite_days(spark, layout.totals, TOTALS_SCHEMA, increments, add, ["timestamp_day"])
         increments.unpersist()
         overwrite_partitions(spark.createDataFrame([(new_max, batch_id)], PROGRESS_SCHEMA),
                              layout.progress, ["batch_id"])
         if new_max is not None:
-            threshold = F.col("timestamp") <= F.timestamp_millis(F.lit(new_max - WINDOW_MS - DISORDER_MS))
+            threshold = F.col("timestamp") <= _instant(new_max - WINDOW_MS - DISORDER_MS)
             totals = read_or_empty(spark, layout.totals, TOTALS_SCHEMA)
-            touched = totals.filter(F.col("timestamp_day").isin(touched_days)
+            touched = totals.filter(touched_days
                                     & (F.col("batch_id") == F.lit(batch_id)))
             newly = totals.filter(F.col("timestamp_day")
-                                  <= utc_day(F.timestamp_millis(F.lit(new_max - WINDOW_MS - DISORDER_MS))))
+                                  <= utc_day(_instant(new_max - WINDOW_MS - DISORDER_MS)))
             if seed is not None:
-                since = F.timestamp_millis(F.lit(seed - WINDOW_MS - DISORDER_MS))
+                since = _instant(seed - WINDOW_MS - DISORDER_MS)
                 newly = newly.filter((F.col("timestamp_day") >= utc_day(since)) & (F.col("timestamp") > since))
             publish = touched.unionByName(newly).filter(threshold).select("postCode", "timestamp", "count").distinct()
             upsert_count_table(spark, layout.counts, publish)
