@@ -33,26 +33,28 @@ def top_of_block(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: i
     ordered = np.sort(vectors, axis=0)
     place = np.empty(vectors.shape, np.int64)
     np.put_along_axis(place, np.argsort(vectors, axis=0, kind="stable"), np.arange(count)[:, None], 0)
-    above, below = np.maximum(queries, 0).T, np.minimum(queries, 0).T
+    above, below, others = np.maximum(queries, 0), np.minimum(queries, 0), ~own.T
     open_queries = np.arange(len(queries))
     found = []
     for depth in (count // 4, count // 2, count):
         if depth <= k and depth < count:
             continue
-        from_top, from_bottom = place >= count - depth, place < depth
-        up, down = above[:, open_queries], below[:, open_queries]
-        seen = np.where(from_top, vectors, 0) @ up + np.where(from_bottom, vectors, 0) @ down
-        unread_top, unread_bottom = (~from_top).astype(kind), (~from_bottom).astype(kind)
-        high, low = ordered[count - depth][:, None], ordered[depth - 1][:, None]
-        most = seen + unread_top @ (up * high) + unread_bottom @ (down * low)
-        least = seen + unread_top @ (up * ordered[0][:, None]) + unread_bottom @ (down * ordered[-1][:, None])
-        allowed = ~own[:, open_queries]
-        floor = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
-        least = np.where(allowed, least, floor)
-        bar = np.partition(least, max(0, count - k), axis=0)[max(0, count - k)]
-        can = (most >= bar) & allowed
-        ready = (can.sum(0) <= 8 * k) | (depth == count)
-        query, vector = np.nonzero(can[:, ready].T)
+        if depth == count:
+            most = queries[open_queries] @ vectors.T
+            least = most.copy()
+        else:
+            from_top, from_bottom = place >= count - depth, place < depth
+            up, down = above[open_queries], below[open_queries]
+            most = up @ np.where(from_top, vectors, ordered[count - depth]).T
+            most += down @ np.where(from_bottom, vectors, ordered[depth - 1]).T
+            least = up @ np.where(from_top, vectors, ordered[0]).T
+            least += down @ np.where(from_bottom, vectors, ordered[-1]).T
+        allowed = others[open_queries]
+        least[~allowed] = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
+        least.partition(max(0, count - k), axis=1)
+        can = (most >= least[:, [max(0, count - k)]]) & allowed
+        ready = (can.sum(1) <= 8 * k) | (depth == count)
+        query, vector = np.nonzero(can[ready])
         query = open_queries[ready][query]
         found.append((query, vector, np.einsum("ij,ij->i", vectors[vector], queries[query]).astype(np.int64)))
         open_queries = open_queries[~ready]
