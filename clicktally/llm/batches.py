@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.words import SLICE_BYTES, text_slices
-from clicktally.settings import ensure_checkpoint_dir
+from clicktally.settings import ensure_checkpoint_dir, scratch_dir
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
@@ -41,6 +41,13 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``keep``, but as compressed columns: smaller, and later steps read only the columns they use."""
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], kind: str):
     """A column function over texts, run on slices of bounded size.
 

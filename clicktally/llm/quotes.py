@@ -8,49 +8,88 @@ place in it, with the quotes taken out.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.llm.batches import keep, ranked
+from clicktally.llm.batches import ranked, store, text_function
+
+LINE_BREAK = re.compile(r"\r\n|\r|\n")
+QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
+PARSED = ("struct<own: string, written: array<bigint>, "
+          "quoted: array<struct<level: int, whole: bigint, lines: array<bigint>>>>")
+PARSED_TYPE = pa.struct([
+    ("own", pa.string()), ("written", pa.list_(pa.int64())),
+    ("quoted", pa.list_(pa.struct([("level", pa.int32()), ("whole", pa.int64()), ("lines", pa.list_(pa.int64()))])))])
+
+
+def quote_levels(text: str) -> dict[int, list[str]]:
+    """The lines of a text without their quote marks, by quote level (0: not quoted)."""
+    levels: dict[int, list[str]] = {}
+    for line in LINE_BREAK.split(text):
+        marks = QUOTE_MARKS.match(line).group()
+        rest = line[len(marks):]
+        levels.setdefault(marks.count(">"), []).append(rest.removeprefix(" ") if marks else rest)
+    return levels
+
 
+def _digests(lines: list[str]) -> tuple[int, list[int]] | None:
+    """Hashes of all lines as one passage and of each single line, blank ones left out."""
+    normal = [n for n in (" ".join(line.split()).lower() for line in lines) if n]
+    if not normal:
+        return None
+    whole, *single = (int.from_bytes(xxhash.xxh3_64_digest(n), "big", signed=True) for n in (" ".join(normal), *normal))
+    return whole, single
 
-def quoted_lines(text: Column) -> Column:
-    """The lines of a text as structs of ``level`` (0: not quoted) and ``line`` without its marks."""
-    marks = r"^(?:[ \t]*>)*"
-    return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r\n|\r|\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, marks, 0), "[^>]", "")).alias("level"),
-        F.regexp_replace(line, marks + r"(?<=>) ?", "").alias("line")))
 
+def _parse(text: str | None) -> dict:
+    levels = quote_levels(text or "")
+    own = levels.pop(0, [])
+    whole, single = _digests(own) or (None, [])
+    found = ((level, _digests(lines)) for level, lines in sorted(levels.items()))
+    return {"own": "\n".join(own).strip(" "), "written": list({whole, *single}) if single else [],
+            "quoted": [{"level": level, "whole": d[0], "lines": d[1]} for level, d in found if d]}
 
-def _passages(lines: Column) -> Column:
-    """Whole texts by level, then single lines, each as ``level``, ``whole`` and ``digest``; blank ones are left out."""
-    levels = F.array_distinct(F.transform(lines, lambda x: x.level))
-    whole = F.transform(levels, lambda level: F.struct(level.alias("level"), F.lit(True).alias("whole"), F.array_join(
-        F.transform(F.filter(lines, lambda x: x.level == level), lambda x: x.line), " ").alias("text")))
-    single = F.transform(lines, lambda x: F.struct(x.level.alias("level"), F.lit(False).alias("whole"), x.line.alias("text")))
-    normal = F.transform(F.concat(whole, single), lambda x: F.struct(
-        x.level.alias("level"), x.whole.alias("whole"), F.lower(F.trim(F.regexp_replace(x.text, r"\s+", " "))).alias("text")))
-    return F.transform(F.filter(normal, lambda x: x.text != ""), lambda x: F.struct(
-        x.level.alias("level"), x.whole.alias("whole"), F.md5(x.text).alias("digest")))
 
+def parse_messages() -> Column:
+    """A message's own text, the hashes of what it wrote, and those of what it quotes by level, lowest first."""
+    return text_function(lambda texts: pa.array([_parse(t) for t in texts.to_pylist()], PARSED_TYPE), PARSED)("text")
 
-def link_replies(messages: DataFrame) -> DataFrame:
+
+def link_replies(parsed: DataFrame) -> DataFrame:
     """The message that each message answers: ``message_id``, ``reply_to``.
 
-    ``messages`` has ``list_id`` (where quotes can come from), ``message_id``,
-    ``sent`` (its order in time) and ``text``.  A passage belongs to the first
-    message of the list that wrote it.  Of the earlier messages that a message
-    quotes, it answers the one at the lowest quote level; there whole texts
-    count before single lines, and later messages before earlier ones.
+    ``parsed`` has one row per message: ``list`` (where quotes can come from),
+    ``message_id``, ``sent`` (its order in time), ``written`` and ``quoted``.
+    A passage belongs to the first message of the list that wrote it.  Of the
+    earlier messages that a message quotes, it answers the one at the lowest
+    quote level; there whole texts count before single lines, and later
+    messages before earlier ones.
+
+    The whole text at the lowest level settles most messages, so only the
+    others look up their remaining passages.
     """
     place = F.struct("sent", "message_id")
-    found = messages.where("message_id is not null").select(
-        "list_id", place.alias("place"), F.explode(_passages(quoted_lines(F.col("text")))).alias("p")).select(
-        F.xxhash64("list_id").alias("list"), "place", "p.*")
-    written = found.where("level = 0").groupBy("list", "digest").agg(F.min("place").alias("source"))
-    quoted = found.where("level > 0").join(written, ["list", "digest"]).where("source.sent < place.sent")
+    written = parsed.select("list", place.alias("place"), F.explode("written").alias("digest")).groupBy(
+        "list", "digest").agg(F.min("place").alias("source"))
+    quoting = parsed.where(F.size("quoted") > 0).select(
+        "list", "sent", "message_id", F.col("quoted")[0]["whole"].alias("digest"), "quoted")
+    settled = F.col("source.sent") < F.col("sent")
+    first = store(quoting.join(written, ["list", "digest"], "left").select(
+        "list", "sent", "message_id", F.when(settled, F.col("source.message_id")).alias("reply_to"),
+        F.when(~F.coalesce(settled, F.lit(False)), F.col("quoted")).alias("quoted")))
+
+    passages = F.flatten(F.transform("quoted", lambda q: F.concat(
+        F.array(F.struct(q["level"].alias("level"), F.lit(True).alias("whole"), q["whole"].alias("digest"))),
+        F.transform(q["lines"], lambda d: F.struct(q["level"].alias("level"), F.lit(False).alias("whole"), d.alias("digest"))))))
+    rest = first.where("reply_to is null").select("list", "sent", "message_id", F.explode(passages).alias("p")).select(
+        "list", "sent", "message_id", "p.*").join(written, ["list", "digest"]).where(settled)
     choice = F.max_by("source.message_id", F.struct(-F.col("level"), "whole", "source"))
-    return quoted.groupBy(F.col("place.message_id").alias("message_id")).agg(choice.alias("reply_to"))
+    return first.where("reply_to is not null").select("message_id", "reply_to").unionByName(
+        rest.groupBy("message_id").agg(choice.alias("reply_to")))
 
 
 def trace_roots(replies: DataFrame) -> DataFrame:
@@ -58,31 +97,40 @@ def trace_roots(replies: DataFrame) -> DataFrame:
 
     Each round doubles the distance that every message looks back.
     """
-    paths = keep(replies.select("message_id", F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended")))
+    paths = store(replies.select("message_id", F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended")))
     while not paths.where("not ended").isEmpty():
         ahead = paths.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("further"), F.col("ended").alias("at_end"))
         moved = paths.where("not ended").join(ahead, "root", "left").select(
             "message_id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
             F.coalesce("at_end", F.lit(True)).alias("ended"))
-        paths = keep(paths.where("ended").unionByName(moved))
+        paths = store(paths.where("ended").unionByName(moved))
     return paths.drop("ended")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
     """One row per message in its conversation, with its own words only.
 
+    ``messages`` has ``list_id``, ``message_id``, ``sent`` and ``text``.
     Returns ``conversation_id`` (the first message), ``position`` (from 0, in
     order of reply depth and time), ``depth``, ``message_id``, ``reply_to`` and
-    ``text``.  Messages that quote no known one start a conversation.  Repeated
-    rows count once; rows without a ``message_id`` are left out.
+    ``text``.  Messages that quote no known one start a conversation.  Of rows
+    with the same ``message_id`` the earliest counts; rows without one are left
+    out.
     """
-    messages = messages.select("list_id", "message_id", "sent", "text").where("message_id is not null").dropDuplicates(["message_id"])
-    replies = keep(link_replies(messages))
-    traced = messages.join(replies, "message_id", "left").join(trace_roots(replies), "message_id", "left")
-    own = F.filter(quoted_lines(F.col("text")), lambda x: x.level == 0)
-    rows = ranked(traced.select(
+    parsed = store(messages.where("message_id is not null").select(
+        F.xxhash64("list_id").alias("list"), "message_id", "sent", F.xxhash64("list_id", "text").alias("version"),
+        parse_messages().alias("parsed")).select("list", "message_id", "sent", "version", "parsed.*"))
+
+    def earliest(*columns: str) -> DataFrame:
+        row = F.min_by(F.struct(*columns), F.struct("sent", "version"))
+        return parsed.groupBy("message_id").agg(row.alias("row")).select("message_id", "row.*")
+
+    replies = store(link_replies(earliest("list", "sent", "written", "quoted")))
+    threads = earliest("sent").join(replies, "message_id", "left").join(trace_roots(replies), "message_id", "left")
+    rows = ranked(threads.select(
         F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "message_id",
-        "reply_to", F.trim(F.array_join(F.transform(own, lambda x: x.line), "\n")).alias("text")), "conversation_id", "depth", "sent", "message_id")
+        "reply_to"), "conversation_id", "depth", "sent", "message_id")
     starts = rows.groupBy("conversation_id").agg(F.min("rank").alias("first"))
-    return rows.join(starts, "conversation_id").select(
-        "conversation_id", (F.col("rank") - F.col("first")).alias("position"), "depth", "message_id", "reply_to", "text")
+    placed = rows.join(starts, "conversation_id").withColumn("position", F.col("rank") - F.col("first"))
+    return placed.join(earliest("own"), "message_id").select(
+        "conversation_id", "position", "depth", "message_id", "reply_to", F.col("own").alias("text"))

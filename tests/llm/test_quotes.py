@@ -31,3 +31,10 @@ def test_a_long_chain_and_no_messages(spark):
     found = quotes.conversations(_frame(spark, rows)).orderBy("position").collect()
     assert [(r.conversation_id, r.message_id, r.depth) for r in found] == [("m000", f"m{i:03}", i) for i in range(100)]
     assert quotes.conversations(_frame(spark, rows).limit(0)).count() == 0
+
+
+def test_the_earliest_row_of_an_id_counts(spark):
+    """Rows that share an id but not their time must not make two messages answer each other."""
+    rows = [("a", "m1", 1, "Made-up offer"), ("a", "m1", 5, "> Made-up answer\nA later version"), ("a", "m2", 3, "> Made-up offer\nMade-up answer")]
+    found = {r.message_id: (r.conversation_id, r.position, r.reply_to, r.text) for r in quotes.conversations(_frame(spark, rows)).collect()}
+    assert found == {"m1": ("m1", 0, None, "Made-up offer"), "m2": ("m1", 1, "m1", "Made-up answer")}
