@@ -13,20 +13,26 @@ runs as one ``foreachBatch`` query with no native watermark.  In batch ``i``:
    in arrival order, seeded with it;
 4. publish the too-late records as JSON to the late sink under ``batch_id=i``;
 5. record what the batch adds to each window under ``batch_id=i``, and add
-   the accepted counts to the running totals, only once per batch id:
-   a total last changed by batch ``i`` itself is rebuilt from its base;
+   the accepted counts to the running totals;
 6. save the new largest event time under ``i``;
 7. upsert the fired windows touched by the batch, and those it newly fired,
    into the public count table by (postCode, timestamp).
 
 Totals and the public table are partitioned by the window's UTC day, and a
-batch rewrites only the days it touches (staged first, since a table cannot
-be overwritten while it is read).  Batch ids belong to one checkpoint: a new
-checkpoint needs new output folders.
+batch rewrites only the days it touches.  Replacing a day is not atomic, so
+its new rows are first written in full under ``staged/<table>/<batch id>``.
+A retried batch that finds them there applies them again and does not look at
+the table, which may have lost days when the first attempt stopped; without
+them the table is still as the batch before left it.  Staged rows of earlier
+batches are no longer needed.  While a day is replaced, readers may miss it
+for a moment.  Batch ids belong to one checkpoint: a new checkpoint needs new
+output folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +44,7 @@ from clicktally.operators.upsert import upsert
 from clicktally.plans.topic import quarantine_rows
 from clicktally.settings import DISORDER_MS, WINDOW_MS, scan_blocks, scratch_dir
 from clicktally.sources.tables import COUNT_SCHEMA
-from clicktally.streaming.tables import (create_table_if_missing, exists, folder, log_positions, new_records,
+from clicktally.streaming.tables import (create_table_if_missing, exists, finished_write, folder, log_positions, new_records,
                                          overwrite_partitions, read_or_empty, run_concurrently)
 
 # Why a valid event is quarantined if no timestamp can hold its window.
@@ -48,7 +54,6 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("postCode", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("count", T.LongType()),
-    T.StructField("base", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("timestamp_day", T.DateType()),
 ])
@@ -84,6 +89,7 @@ class CountLayout:
         self.quarantine = folder(root, "quarantine")
         self.positions = folder(root, "positions")
         self.increments = folder(root, "increments")
+        self.staged = folder(root, "staged")
 
 
 def seed_progress(spark: SparkSession, layout: CountLayout, batch_id: int, max_event_ms: int | None) -> None:
@@ -123,27 +129,32 @@ def _days(rows: DataFrame) -> Column:
 
 
 def _rewrite_days(spark: SparkSession, path: str, schema: T.StructType, changed: DataFrame,
-                  merge, partition_cols: list[str]) -> None:
-    """Rewrite the day partitions that ``changed`` touches with ``merge(current_days, changed)``."""
-    if changed.isEmpty():
-        return
-    current = read_or_empty(spark, path, schema).filter(_days(changed))
-    merged = merge(current, changed)
-    stage = scratch_dir(spark, "stage")
-    merged.write.partitionBy(*partition_cols).parquet(stage)
+                  merge, staged: str | None = None) -> None:
+    """Rewrite the day partitions that ``changed`` touches with ``merge(current_days, changed)``.
+
+    With a ``staged`` folder, an interrupted call can be repeated: see the module's description.
+    """
+    stage = finished_write(spark, staged) if staged else None
+    if stage is None:
+        if changed.isEmpty():
+            return
+        stage = folder(staged, uuid.uuid4().hex) if staged else scratch_dir(spark, "stage")
+        current = read_or_empty(spark, path, schema).filter(_days(changed))
+        merge(current, changed).write.partitionBy("timestamp_day").parquet(stage)
     overwrite_partitions(spark.read.schema(schema).parquet(stage).select(*[f.name for f in schema.fields]),
-                         path, partition_cols)
+                         path, ["timestamp_day"])
 
 
-def upsert_count_table(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
+def upsert_count_table(spark: SparkSession, path: str, new_rows: DataFrame, staged: str | None = None) -> None:
     """Upsert (postCode, timestamp, count) rows into the day-partitioned count table at ``path``.
 
     New rows replace stored counts by key; only the day partitions they
     touch are rewritten, so applying the same rows twice changes nothing.
+    A ``staged`` folder of its own makes a call safe to repeat after a crash.
     """
     rows = new_rows.select("postCode", "timestamp", "count", utc_day("timestamp").alias("timestamp_day")).persist()
     try:
-        _rewrite_days(spark, path, PUBLIC_SCHEMA, rows, lambda cur, new: upsert(cur, new), ["timestamp_day"])
+        _rewrite_days(spark, path, PUBLIC_SCHEMA, rows, upsert, staged)
     finally:
         rows.unpersist()
 
@@ -190,19 +201,15 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
         new_max = max(x for x in (seed, batch_max) if x is not None) if (seed, batch_max) != (None, None) else None
 
         def add(current: DataFrame, inc: DataFrame) -> DataFrame:
-            j = current.join(inc, ["postCode", "timestamp", "timestamp_day"], "full")
-            retried = F.col("batch_id") == F.lit(batch_id)
-            base = F.when(F.col("inc").isNull(), F.col("base")) \
-                    .when(F.col("count").isNull(), F.lit(0)) \
-                    .when(retried, F.col("base")).otherwise(F.col("count"))
-            count = F.when(F.col("inc").isNull(), F.col("count")).otherwise(base + F.col("inc"))
-            bid = F.when(F.col("inc").isNull(), F.col("batch_id")).otherwise(F.lit(batch_id))
-            return j.select("postCode", "timestamp", count.cast("bigint").alias("count"),
-                            base.cast("bigint").alias("base"), bid.cast("bigint").alias("batch_id"), "timestamp_day")
+            total = F.coalesce("count", F.lit(0)) + F.coalesce("inc", F.lit(0))
+            changed_by = F.when(F.col("inc").isNull(), F.col("batch_id")).otherwise(F.lit(batch_id))
+            return current.join(inc, ["postCode", "timestamp", "timestamp_day"], "full").select(
+                "postCode", "timestamp", total.cast("bigint").alias("count"), changed_by.cast("bigint").alias("batch_id"),
+                "timestamp_day")
 
         increments = increments.persist()
         touched_days = _days(increments)
-        _rewrite_days(spark, layout.totals, TOTALS_SCHEMA, increments, add, ["timestamp_day"])
+        _rewrite_days(spark, layout.totals, TOTALS_SCHEMA, increments, add, folder(layout.staged, f"totals/{batch_id}"))
         increments.unpersist()
         overwrite_partitions(spark.createDataFrame([(new_max, batch_id)], PROGRESS_SCHEMA),
                              layout.progress, ["batch_id"])
@@ -217,7 +224,7 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
                 since = _instant(seed - WINDOW_MS - DISORDER_MS)
                 newly = newly.filter((F.col("timestamp_day") >= utc_day(since)) & (F.col("timestamp") > since))
             publish = touched.unionByName(newly).filter(threshold).select("postCode", "timestamp", "count").distinct()
-            upsert_count_table(spark, layout.counts, publish)
+            upsert_count_table(spark, layout.counts, publish, folder(layout.staged, f"postcode_view_count/{batch_id}"))
         log_positions(parsed, batch_id, layout.positions)
     finally:
         parsed.unpersist()

@@ -24,6 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def finished_write(spark: SparkSession, path: str) -> str | None:
+    """A folder directly under ``path`` that a Spark write has completed, if there is one."""
+    if not exists(spark, path):
+        return None
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().toString() for status in fs.listStatus(p)]
+    return next((f for f in sorted(found) if exists(spark, folder(f, "_SUCCESS"))), None)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from boundary import FINAL, TOPIC_DDL, topic_rows, window_ts
@@ -48,6 +49,33 @@ def test_count_batch_retry_is_idempotent(spark, tmp_path):
     assert got == sorted((pc, window_ts(off), n) for pc, off, n in FINAL)
 
 
+def test_count_batch_survives_a_stop_in_any_write(spark, tmp_path, monkeypatch):
+    """A stop can come after old partitions are gone and before the new ones are in place."""
+    layout = cj.CountLayout(str(tmp_path / "out"))
+    cj.ensure_count_table(spark, layout)
+    write = cj.overwrite_partitions
+    stop_at = None
+
+    def stopping_write(df, path, partition_cols, fmt="parquet"):
+        if path != stop_at:
+            return write(df, path, partition_cols, fmt)
+        if partition_cols == ["timestamp_day"] and os.path.exists(path):
+            os.rename(path, f"{path}-lost-{len(os.listdir(layout.root))}")
+        raise InterruptedError(path)
+
+    monkeypatch.setattr(cj, "overwrite_partitions", stopping_write)
+    for i, part in enumerate(SPLITS):
+        batch = spark.createDataFrame(topic_rows(part), TOPIC_DDL)
+        if i == 1:
+            for stop_at in (layout.quarantine, layout.late, layout.increments, layout.totals, layout.progress, layout.counts):
+                with pytest.raises(InterruptedError):
+                    cj.count_batch(batch, i, layout, blocks=2)
+        stop_at = None
+        cj.count_batch(batch, i, layout, blocks=2)
+    got = sorted((r["postCode"], r["timestamp"], r["count"]) for r in cj.read_counts(spark, layout).collect())
+    assert got == sorted((pc, window_ts(off), n) for pc, off, n in FINAL)
+
+
 def test_raw_ingest_restart_neither_loses_nor_repeats(spark, tmp_path):
     folder = str(tmp_path / "topic")
     write_topic_folder(spark, folder, SPLITS[:2])
