@@ -24,8 +24,11 @@ from clicktally.functions.time import millis_to_ts, window_start_ms
 from clicktally.operators.ordered_scan import ordered_scan
 from clicktally.settings import ALLOWED_LATENESS_MS, DISORDER_MS, WINDOW_MS
 
-ARRIVAL = ["_arrival_us", "kafka_partition", "kafka_offset"]
+POSITION = ["kafka_partition", "kafka_offset"]
+ARRIVAL = ["_arrival_us", *POSITION]
 EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "ingest_ts", "userId", "postcode", "webpage", "ts_ms"]
+# What the lateness of an event and the counts depend on.
+COUNTED_COLUMNS = [c for c in EVENT_COLUMNS if c not in ("userId", "webpage")]
 
 
 def countable_events(topic: DataFrame) -> DataFrame:
@@ -38,13 +41,15 @@ def classify(events: DataFrame, *, seed_ms: int | None = None, blocks: int = 200
              lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
     """Judge each distinct countable record against the watermark of earlier arrivals.
 
-    ``events`` has the columns of ``countable_events``; copies of a record
-    (equal position) are removed here.  ``seed_ms`` is the largest event time
+    ``events`` has the columns of ``countable_events``; without ``userId`` and
+    ``webpage`` these are not in the result either, and the sort by arrival
+    moves less data.  Copies of a record (equal position) are removed here.  ``seed_ms`` is the largest event time
     seen before these records, e.g. by an earlier run.  Adds ``ws_ms``,
     ``window_start``, ``prev_max_ms`` (``M``), ``max_seen_ms`` (the running
     maximum including the record) and ``status``.
     """
-    ev = events.select(*[c for c in EVENT_COLUMNS if c != "ingest_ts"],
+    fields = [c for c in EVENT_COLUMNS if c in events.columns and c not in (*POSITION, "ingest_ts")]
+    ev = events.select(*POSITION, *fields,
                        F.unix_micros("ingest_ts").alias("_arrival_us"))
     scanned = ordered_scan(ev, ARRIVAL, "ts_ms", "max", inclusive="max_seen_ms",
                            exclusive="prev_max_ms", blocks=blocks, drop_repeats=True)
@@ -60,9 +65,7 @@ def classify(events: DataFrame, *, seed_ms: int | None = None, blocks: int = 200
                .otherwise("on_time"))
     return (scanned.withColumn("ws_ms", ws)
                    .withColumn("status", status)
-                   .select("kafka_partition", "kafka_offset",
-                           F.timestamp_micros("_arrival_us").alias("ingest_ts"),
-                           "userId", "postcode", "webpage", "ts_ms", "ws_ms",
+                   .select(*POSITION, F.timestamp_micros("_arrival_us").alias("ingest_ts"), *fields, "ws_ms",
                            millis_to_ts("ws_ms").alias("window_start"),
                            "prev_max_ms", "max_seen_ms", "status", "_arrival_us"))
 

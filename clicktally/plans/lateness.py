@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.functions.time import US_PER_HOUR, millis_to_ts, trunc_utc, utc_day, utc_day_of_ms, window_start_ms
-from clicktally.operators.lateness import (classify, countable_events, firing_records, largest_event_ms,
-                                           late_ranks, window_status_counts)
+from clicktally.operators.lateness import (COUNTED_COLUMNS, EVENT_COLUMNS, classify, countable_events,
+                                           firing_records, largest_event_ms, late_ranks, window_status_counts)
 from clicktally.operators.upsert import upsert
 from clicktally.settings import DISORDER_MS, scan_blocks
 from clicktally.sources.tables import read_table, read_topic
@@ -25,8 +25,9 @@ def _events(spark, root) -> DataFrame:
     return countable_events(read_topic(spark, root))
 
 
-def classified_topic(spark: SparkSession, root: str) -> DataFrame:
-    return classify(_events(spark, root), blocks=scan_blocks(spark))
+def classified_topic(spark: SparkSession, root: str, columns: list[str] = COUNTED_COLUMNS) -> DataFrame:
+    """Countable records with their lateness; only ``columns`` of the events go through the sort by arrival."""
+    return classify(_events(spark, root).select(*columns), blocks=scan_blocks(spark))
 
 
 def classify_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +51,7 @@ def too_late_rows(classified: DataFrame) -> DataFrame:
 
 def too_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Events whose window had expired when they arrived, so they are not counted."""
-    return too_late_rows(classified_topic(spark, root))
+    return too_late_rows(classified_topic(spark, root, EVENT_COLUMNS))
 
 
 def postcode_minute_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +66,7 @@ def postcode_minute_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _windows(spark, root):
-    events = _events(spark, root)
+    events = _events(spark, root).select(*COUNTED_COLUMNS)
     c = classify(events, blocks=scan_blocks(spark))
     return c, window_status_counts(c, largest_event_ms(c))
 

@@ -62,3 +62,8 @@ def test_seeded_batches_equal_one_batch(spark):
         got.update({r["kafka_offset"]: r["status"] for r in c.collect()})
         seed = max(x for x in (seed, largest_event_ms(c)) if x is not None)
     assert got == {seq: status for seq, _, _, status in TRACE}
+
+
+def test_counts_leave_the_page_text_behind(spark, data_dir):
+    from clicktally.plans.lateness import classified_topic
+    assert not {"userId", "webpage"} & set(classified_topic(spark, f"{data_dir}/sf0.001").columns)
