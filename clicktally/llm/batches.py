@@ -48,16 +48,16 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_function(function: Callable[[pa.Array], pa.Array], kind: str):
-    """A column function over texts, run on slices of bounded size.
+def text_function(function: Callable[..., pa.Array], kind: str):
+    """A column function over texts, and columns that go with them, run on slices of bounded size.
 
     It counts as non-deterministic only so that Spark evaluates it once where
     its result is both filtered and returned.
     """
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [function(texts.slice(at, to - at)) for at, to in text_slices(texts)]
-        result = pa.concat_arrays(parts) if parts else function(texts)
+    def run(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        parts = [function(*(x.slice(at, to - at) for x in (texts, *others))) for at, to in text_slices(texts)]
+        result = pa.concat_arrays(parts) if parts else function(texts, *others)
         parts = None
         pa.default_memory_pool().release_unused()
         return result

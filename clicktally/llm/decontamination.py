@@ -4,6 +4,11 @@ The index is partitioned by document: each slice of texts stores the positions
 of every benchmark term in it.  A passage is looked up from its rarest term on:
 the positions of the next term, shifted by its place in the passage, are
 intersected with those that are left, until all terms have matched.
+
+A small benchmark is sent to every worker, and the index of a slice is dropped
+once the slice is judged.  For a larger one the postings of all texts are stored,
+and joins with the two rarest terms of each passage tell which passages a text
+may hold; only these are then looked up in it.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.llm.batches import text_function
+from clicktally.llm.batches import map_slices, store, text_function
 from clicktally.llm.words import NON_ALPHANUMERIC, Words, split_words
 
 PASSAGE_WORDS = 10
@@ -23,8 +28,11 @@ PASSAGE_WORDS = 10
 # Words that a near match may be off its place in the passage.
 NEAR_SLACK = 2
 
-# Benchmarks are sent to every worker; larger ones must be judged in parts.
-MAX_BENCHMARK_BYTES = 64 << 20
+FOUND = "n_words long, n_hit long, items array<string>, near_items array<string>"
+
+# Benchmarks of up to so many bytes of text are sent to every worker; every
+# slice of texts is compared with all of their passages.
+SENT_BYTES = 1 << 20
 
 
 @dataclass
@@ -38,19 +46,27 @@ class Passages:
     item: np.ndarray
 
 
+def _runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, length and text of every run of ``size`` words; a shorter text is one run, one without words none."""
+    count = np.diff(words.first)
+    runs = np.where(count > 0, np.maximum(count - size + 1, 1), 0)
+    text = np.repeat(np.arange(len(count)), runs)
+    start = words.first[text] + np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
+    return start, np.minimum(count, size)[text], text
+
+
+def _passages(hashes: np.ndarray, start: np.ndarray, lengths: np.ndarray, items: list[str | None], item: np.ndarray) -> Passages:
+    terms, numbers = np.unique(hashes, return_inverse=True)
+    place = np.arange(lengths.max(initial=1))
+    rows = np.append(numbers, -1)[np.where(place < lengths[:, None], start[:, None] + place, len(numbers))]
+    return Passages(terms, rows, lengths, items, item)
+
+
 def passages(items: list[tuple[str | None, str | None]], size: int = PASSAGE_WORDS) -> Passages:
     """Every run of ``size`` words of each (id, text); a shorter item is one passage, one without words none."""
     words = split_words(pa.array([text for _, text in items], pa.string()), NON_ALPHANUMERIC, lower=True)
-    terms, numbers = np.unique(words.hash, return_inverse=True)
-    rows, lengths, owner = [], [], []
-    for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
-        for at in range(a, max(b - size + 1, min(a + 1, b))):
-            own = numbers[at:min(at + size, b)]
-            rows.append(np.pad(own, (0, size - len(own)), constant_values=-1))
-            lengths.append(len(own))
-            owner.append(i)
-    return Passages(terms, np.array(rows, np.int64).reshape(-1, size), np.array(lengths, np.int64),
-                    [None if i is None else str(i) for i, _ in items], np.array(owner, np.int64))
+    start, lengths, item = _runs(words, size)
+    return _passages(words.hash, start, lengths, [None if i is None else str(i) for i, _ in items], item)
 
 
 class PositionalIndex:
@@ -67,7 +83,8 @@ class PositionalIndex:
     def find(self, wanted: Passages, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Passage numbers and start positions of all occurrences within one text.
 
-        With ``slack`` the terms may lie so many words off their places.
+        With ``slack`` the terms may lie so many words off their places.  What
+        is found in a text does not depend on the other texts of the slice.
         """
         known = wanted.words >= 0
         counts = np.where(known, np.diff(self.first)[wanted.words], np.iinfo(np.int64).max)
@@ -78,17 +95,20 @@ class PositionalIndex:
         passage = np.repeat(np.arange(len(present)), found)
         within = np.arange(len(passage)) - np.repeat(np.cumsum(found) - found, found)
         start = self.postings[self.first[rarest][passage] + within] % self.stride - order[passage, 0]
+        if slack:
+            passage, start = np.repeat(passage, 2 * slack + 1), (start[:, None] + np.arange(-slack, slack + 1)).ravel()
         last = start + wanted.lengths[present][passage] - 1
         inside = (start >= 0) & (last < len(self.words.hash))
         passage, start, last = passage[inside], start[inside], last[inside]
         inside = self.words.text[start] == self.words.text[last]
         passage, start = passage[inside], start[inside]
-        for step in range(1, wanted.words.shape[1]):
+        postings = np.append(self.postings, np.iinfo(np.int64).max)
+        for step in range(0 if slack else 1, wanted.words.shape[1]):
             place = order[passage, step]
-            term = wanted.words[present[passage], place]
-            target = term * self.stride + start + place
-            at = np.searchsorted(self.postings, target - slack)
-            hit = (term < 0) | (np.append(self.postings, -1)[at] - target <= slack) & (at < len(self.postings))
+            term, text = wanted.words[present[passage], place], self.words.text[start]
+            low = np.maximum(start + place - slack, self.words.first[text])
+            high = np.minimum(start + place + slack, self.words.first[text + 1] - 1)
+            hit = (term < 0) | (postings[np.searchsorted(self.postings, term * self.stride + low)] <= term * self.stride + high)
             passage, start = passage[hit], start[hit]
         return present[passage], start
 
@@ -102,23 +122,24 @@ def contamination(wanted: Passages, slack: int = NEAR_SLACK):
     swaps of up to ``slack`` words.  A null text has no words.
     """
 
-    def run(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, NON_ALPHANUMERIC, lower=True)
-        index = PositionalIndex(words, wanted.terms)
-        passage, start = index.find(wanted)
-        change = np.zeros(len(words.hash) + 1, np.int64)
-        np.add.at(change, start, 1)
-        np.add.at(change, start + wanted.lengths[passage], -1)
-        hits = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])
-        exact = _items(wanted, words, passage, start, len(texts))
-        near = _items(wanted, words, *index.find(wanted, slack), len(texts)) if slack else exact
-        return pa.StructArray.from_arrays([
-            pa.array(np.diff(words.first)), pa.array(np.diff(hits[words.first])),
-            pa.array([sorted(x) for x in exact], pa.list_(pa.string())),
-            pa.array([sorted(y - x) for x, y in zip(exact, near)], pa.list_(pa.string())),
-        ], ["n_words", "n_hit", "items", "near_items"])
-
-    return text_function(run, "n_words long, n_hit long, items array<string>, near_items array<string>")
+    return text_function(lambda texts: _judge(texts, wanted, slack), FOUND)
+
+
+def _judge(texts: pa.Array, wanted: Passages, slack: int) -> pa.Array:
+    words = split_words(texts, NON_ALPHANUMERIC, lower=True)
+    index = PositionalIndex(words, wanted.terms)
+    passage, start = index.find(wanted)
+    change = np.zeros(len(words.hash) + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + wanted.lengths[passage], -1)
+    hits = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])
+    exact = _items(wanted, words, passage, start, len(texts))
+    near = _items(wanted, words, *index.find(wanted, slack), len(texts)) if slack else exact
+    return pa.StructArray.from_arrays([
+        pa.array(np.diff(words.first)), pa.array(np.diff(hits[words.first])),
+        pa.array([sorted(x) for x in exact], pa.list_(pa.string())),
+        pa.array([sorted(y - x) for x, y in zip(exact, near)], pa.list_(pa.string())),
+    ], ["n_words", "n_hit", "items", "near_items"])
 
 
 def _items(wanted: Passages, words: Words, passage: np.ndarray, start: np.ndarray, texts: int) -> list[set[str]]:
@@ -129,9 +150,67 @@ def _items(wanted: Passages, words: Words, passage: np.ndarray, start: np.ndarra
     return found
 
 
-def benchmark_passages(benchmark: DataFrame, size: int = PASSAGE_WORDS) -> Passages:
-    """Passages of the table ``item_id``, ``text``; items without an id are looked for, but not named."""
-    total = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if total > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {total} bytes of text; judge it in parts of {MAX_BENCHMARK_BYTES}")
-    return passages([(r.item_id, r.text) for r in benchmark.select("item_id", "text").toLocalIterator()], size)
+def judge(docs: DataFrame, benchmark: DataFrame, slack: int = NEAR_SLACK, size: int = PASSAGE_WORDS) -> DataFrame:
+    """Add ``found``, what ``contamination`` tells of each ``text``, for a benchmark of any size.
+
+    ``benchmark`` has ``item_id`` and ``text``; items without an id are looked for, but not named.
+    """
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
+    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    if total <= SENT_BYTES:
+        wanted = passages([tuple(r) for r in items.where("text is not null").collect()], size)
+        return docs.withColumn("found", contamination(wanted, slack)("text"))
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    near = rows.join(_possible_passages(rows.select("_row", "text"), items, slack, size), "_row", "left")
+    found = text_function(lambda texts, possible: _judge(texts, _listed_passages(possible), slack), FOUND)
+    return near.withColumn("found", found("text", "_possible")).select(*docs.columns, "found")
+
+
+def _possible_passages(texts: DataFrame, items: DataFrame, slack: int, size: int) -> DataFrame:
+    """The passages whose two rarest terms lie in a text about as far apart as in the passage: ``_row``, ``_possible``.
+
+    Passages that share these terms and their distance are looked up as one.
+    """
+    postings = store(map_slices(texts, _postings, "term long, _row long, position long"))
+    wanted = store(map_slices(items, lambda x: _item_passages(x, size), "item string, words array<long>")
+                   .withColumn("passage", F.monotonically_increasing_id()))
+    places = wanted.select("passage", F.size("words").alias("length"), F.posexplode("words").alias("place", "term"))
+    rarest = F.array_sort(F.collect_list(F.struct("count", "term", "place")))
+    known = (places.join(postings.groupBy("term").count(), "term").groupBy("passage", "length").agg(rarest.alias("rarest"))
+             .where(F.size("rarest") == F.col("length")))
+    first, second = F.col("rarest")[0], F.coalesce(F.get("rarest", F.lit(1)), F.col("rarest")[0])
+    pair = ["term", "second", "apart"]
+    known = store(known.select("passage", first["term"].alias("term"), second["term"].alias("second"),
+                               (second["place"] - first["place"]).alias("apart")))
+    others = postings.select(F.col("term").alias("second"), "_row", F.col("position").alias("other"))
+    met = (known.select(pair).distinct().join(postings, "term").join(others, ["second", "_row"])
+           .where(F.abs(F.col("other") - F.col("position") - F.col("apart")) <= 2 * slack).select("_row", *pair).distinct())
+    return met.join(known, pair).join(wanted, "passage").groupBy("_row").agg(
+        F.collect_list(F.struct("passage", "item", "words")).alias("_possible"))
+
+
+def _postings(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_words(batch.column("text"), NON_ALPHANUMERIC, lower=True)
+    position = np.arange(len(words.hash)) - words.first[words.text]
+    return pa.RecordBatch.from_arrays([pa.array(words.hash.view(np.int64)), batch.column("_row").take(pa.array(words.text)),
+                                       pa.array(position)], ["term", "_row", "position"])
+
+
+def _item_passages(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    words = split_words(batch.column("text"), NON_ALPHANUMERIC, lower=True)
+    start, lengths, text = _runs(words, size)
+    ends = np.cumsum(lengths)
+    at = np.repeat(start - (ends - lengths), lengths) + np.arange(lengths.sum())
+    rows = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words.hash[at].view(np.int64)))
+    return pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(text)), rows], ["item", "words"])
+
+
+def _listed_passages(possible: pa.Array) -> Passages:
+    """The distinct passages that a column lists for its texts."""
+    rows = possible.flatten()
+    _, once = np.unique(rows.field("passage").to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
+    rows = rows.take(pa.array(once))
+    words = rows.field("words")
+    lengths = words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    hashes = words.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    return _passages(hashes, np.cumsum(lengths) - lengths, lengths, rows.field("item").to_pylist(), np.arange(len(rows)))

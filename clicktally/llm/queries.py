@@ -62,8 +62,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document lies in passages of benchmark items."""
-    wanted = decontamination.benchmark_passages(read_table(spark, root, "benchmark"))
-    found = read_table(spark, root, "documents").select("doc_id", decontamination.contamination(wanted)("text").alias("found"))
+    found = decontamination.judge(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"))
     return found.select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),

@@ -43,9 +43,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    wanted = decontamination.benchmark_passages(read_table(spark, root, "benchmark"))
-    found = docs.withColumn("_found", decontamination.contamination(wanted, slack=0)("text"))
-    return found.where("_found.n_hit = 0").select(docs.columns)
+    found = decontamination.judge(docs, read_table(spark, root, "benchmark"), slack=0)
+    return found.where("found.n_hit = 0").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -56,3 +56,38 @@ def test_without_items_or_rows(documents):
     assert documents((1, "some words")).select(judge("text").alias("f")).first().f.asDict() == {
         "n_words": 2, "n_hit": 0, "items": [], "near_items": []}
     assert documents((1, "x")).limit(0).select(judge("text")).count() == 0
+
+
+def test_what_is_near_does_not_depend_on_other_texts():
+    item = "one two three four five six seven eight nine ten"
+    wanted = decontamination.passages([("a", item)])
+    texts = ["one two extra three four five six more seven eight nine ten", "one two three four five six seven eight nine x", "ten"]
+
+    def near(*texts):
+        index = decontamination.PositionalIndex(split_words(pa.array(texts), NON_ALPHANUMERIC, lower=True), wanted.terms)
+        return set(index.words.text[index.find(wanted, 1)[1]].tolist())
+
+    for crowd in ("one " * 5, "six " * 5, "ten " * 5):
+        assert near(*texts, crowd) == {0}
+    assert near(texts[0]) == {0} and not near(texts[1])
+
+
+def test_a_large_benchmark_is_judged_like_a_small_one(documents, spark, monkeypatch):
+    draw = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(30)]
+    items = [(i % 35 or None, " ".join(draw.choices(vocabulary, k=draw.choice([0, 1, 2, 9, 10, 25])))) for i in range(40)] + [(50, None)]
+    rows = [(None, None), (1, ""), (1, "w1")]
+    for i, (_, text) in enumerate(items * 2):
+        words = (text or "").split()
+        words.insert(draw.randrange(len(words) + 1), "gap")
+        rows.append((i, " ".join(draw.choices(vocabulary, k=9) + (words if i % 2 else [text or ""]) + draw.choices(vocabulary, k=9))))
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    results = []
+    for size in (decontamination.SENT_BYTES, 0):
+        monkeypatch.setattr(decontamination, "SENT_BYTES", size)
+        for slack in (0, 2):
+            found = decontamination.judge(documents(*rows), benchmark, slack)
+            assert found.columns == [*documents().columns, "found"]
+            results.append(sorted(map(repr, found.collect())))
+    assert results[0] == results[2] and results[1] == results[3]
+    assert len(results[0]) == len(rows) and results[0] != results[1]
