@@ -38,3 +38,16 @@ def test_the_earliest_row_of_an_id_counts(spark):
     rows = [("a", "m1", 1, "Made-up offer"), ("a", "m1", 5, "> Made-up answer\nA later version"), ("a", "m2", 3, "> Made-up offer\nMade-up answer")]
     found = {r.message_id: (r.conversation_id, r.position, r.reply_to, r.text) for r in quotes.conversations(_frame(spark, rows)).collect()}
     assert found == {"m1": ("m1", 0, None, "Made-up offer"), "m2": ("m1", 1, "m1", "Made-up answer")}
+
+
+def test_equal_texts_are_told_apart_by_time_and_deeper_quotes(spark):
+    """Made-up messages of two conversations that both hold the answer "Yes."."""
+    rows = [("a", "m1", 1, "Is it red?"), ("a", "m2", 2, "> Is it red?\nYes."), ("a", "m3", 3, "> Yes.\nGood."),
+            ("a", "n1", 4, "Is it round?\nAnd small?"), ("a", "n2", 5, "> Is it round?\n> And small?\nYes."),
+            ("a", "n3", 6, "> Yes.\nFine."), ("a", "m4", 7, ">> Is it red?\n> Yes.\nSure?"),
+            ("a", "o1", 8, "Yes."), ("a", "n4", 9, ">> And small?\n> Yes.\nHow small?"), ("a", "o2", 10, "> Yes.\nWhat?"),
+            ("a", "o3", 10, "> What?\nSent at the same time")]
+    found = {r.message_id: (r.conversation_id, r.reply_to) for r in quotes.conversations(_frame(spark, rows)).collect()}
+    assert found == {"m1": ("m1", None), "m2": ("m1", "m1"), "m3": ("m1", "m2"), "m4": ("m1", "m2"),
+                     "n1": ("n1", None), "n2": ("n1", "n1"), "n3": ("n1", "n2"), "n4": ("n1", "n2"),
+                     "o1": ("o1", None), "o2": ("o1", "o1"), "o3": ("o3", None)}
