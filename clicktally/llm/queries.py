@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm import (decontamination, hilbert, language, pieces, quality, simhash, substrings, top_k,
-                            url_rules)
+from clicktally.llm import (decontamination, hilbert, infill, language, pieces, quality, simhash, substrings, text_rules,
+                            top_k, url_rules)
 from clicktally.llm.ngrams import held_out
 from clicktally.sources.tables import read_table
 
@@ -91,3 +91,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(~held_out("doc_id", 4, 2)))
     found = docs.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), language.language(model)("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def infilling_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut and rearranged for learning to fill gaps, with digests of the sample and of the restored text."""
+    found = infill.rearrange(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(), 256).alias("restored_sha256"))
+
+
+def documents_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs certified for each language by labelled documents."""
+    labels = read_table(spark, root, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    found = text_rules.judge(read_table(spark, root, "documents"), labels)
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                        "severity", "limit")
