@@ -2,7 +2,7 @@
 
 Each rule measures the share of a text that shows a fault.  How large a share is too large is settled with labelled
 documents: cutoffs tighten step by step for as long as an exact binomial test shows that they reject at most a stated
-share of good documents.  The test is made for each stratum, such as a language, on its own.
+share of good documents, and the best of them is taken.  The test is made for each stratum, such as a language.
 """
 
 from __future__ import annotations
@@ -120,27 +120,31 @@ def chance_of_at_most(k: int, n: int, share: float) -> float:
 
 
 def certify(measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
-    """The strictest limit of ``severity`` that is shown to spare good documents, for each stratum.
+    """The limit of ``severity`` for each stratum that is shown to spare good documents and parts them best from others.
 
     ``labels`` has ``doc_id`` and ``good``; ids with both labels are left out, and so are documents that fail a base
     rule.  Limits are tried in order until one is not certified, which needs no correction; ``error`` is shared out
-    over the strata.  Strata with too few good documents to certify anything have no row, so the rows that reach the
+    over the strata.  Of the certified limits, the one counts that rejects the largest share of other documents less
+    that of good ones.  Strata with too few good documents to certify anything have no row, so the rows that reach the
     driver are fewer than labels / 50 at the standard settings.
     """
-    agreed = labels.groupBy("doc_id").agg(F.min("good").alias("good"), F.max("good").alias("other")).where("good and other")
+    agreed = labels.groupBy("doc_id").agg(F.min("good").alias("good"), F.max("good").alias("_most")).where("good = _most")
     least = math.ceil(math.log(error) / math.log1p(-false_rejections))
-    rejected = [F.count_if(F.col("severity") > limit).alias(f"over_{i}") for i, limit in enumerate(LIMITS)]
-    strata = (measured.where("not base_failed").join(agreed.select("doc_id"), "doc_id").withColumn("severity", severity())
-              .groupBy("stratum").agg(F.count("*").alias("good"), *rejected).where(F.col("good") >= least).collect())
+    over = [F.count_if((F.col("good") == good) & (F.col("severity") > limit)).alias(f"{name}_{i}")
+            for i, limit in enumerate(LIMITS) for name, good in (("good", True), ("other", False))]
+    strata = (measured.where("not base_failed").join(agreed.select("doc_id", "good"), "doc_id").withColumn("severity", severity())
+              .groupBy("stratum").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("other"), *over)
+              .where(F.col("good") >= least).collect())
     found = []
     for row in strata:
-        limit = None
-        for i, tried in enumerate(LIMITS):
-            if chance_of_at_most(row[f"over_{i}"], row.good, false_rejections) > error / len(strata):
+        certified = []
+        for i, limit in enumerate(LIMITS):
+            rejected = row[f"good_{i}"]
+            if chance_of_at_most(rejected, row.good, false_rejections) > error / len(strata):
                 break
-            limit = tried
-        if limit is not None:
-            found.append((row.stratum, limit))
+            certified.append((row[f"other_{i}"] / max(row.other, 1) - rejected / row.good, limit))
+        if certified:
+            found.append((row.stratum, max(certified)[1]))
     return measured.sparkSession.createDataFrame(found, f"stratum {dict(measured.dtypes)['stratum']}, `limit` double")
 
 
