@@ -197,6 +197,15 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     The ids are those of the sentencepiece library without sampling.  A null
     text counts as empty and has the end id alone.
     """
+    return _encode(docs, model_file, with_text=False)
+
+
+def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
+    """Like ``encode``, with the ``text`` that the tokens decode to; one pass needs half the workers that two need."""
+    return _encode(docs, model_file, with_text=True)
+
+
+def _encode(docs: DataFrame, model_file: str, with_text: bool) -> DataFrame:
     proto = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -205,9 +214,13 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         ids = [x + end for x in model.encode([t or "" for t in batch.column("text").to_pylist()])]
         offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])
         tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens], ["doc_id", "tokens"])
+        columns = {"doc_id": batch.column("doc_id"), "tokens": tokens}
+        if with_text:
+            columns["text"] = pa.array([model.decode(np.frombuffer(x, np.int32).tolist()) for x in ids], pa.string())
+        return pa.RecordBatch.from_pydict(columns)
 
-    return map_slices(docs.select("doc_id", "text"), run, f"doc_id {dict(docs.dtypes)['doc_id']}, tokens array<int>",
+    return map_slices(docs.select("doc_id", "text"), run,
+                      f"doc_id {dict(docs.dtypes)['doc_id']}, tokens array<int>" + ", text string" * with_text,
                       finish=lambda: _model(proto.value).cache.clear())
 
 

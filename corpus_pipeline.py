@@ -19,11 +19,16 @@ from clicktally.sources.tables import read_table
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents whose language cannot be told: those that are null or have no letter."""
+def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Fill in missing languages; drop the documents that have none, being null or without a letter.
+
+    A corpus without any language to learn from keeps its nulls.
+    """
     model = language.train(docs)
-    found = docs.withColumn("_language", language.language(model)("text"))
-    return found.where(F.col("_language.lang") != language.UNDETERMINED).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_language", language.language(model)("text")).where(F.col("_language.lang") != language.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "_language.lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,11 +55,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The tokens of each document, and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    return pieces.decode(pieces.encode(docs, model), model)
+    return pieces.round_trip(docs, model)
 
 
 STAGES = [
-    ("language identification", keep_identified),
+    ("language identification", identify_languages),
     ("near duplicates", drop_near_duplicates),
     ("repeated passages", drop_repeated_passages),
     ("benchmark decontamination", drop_contaminated),

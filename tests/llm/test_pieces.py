@@ -33,4 +33,6 @@ def test_tables_round_trip(documents, model_file):
     assert encoded.where("doc_id = 3").first().tokens == [2]
     back = pieces.decode(encoded, model_file)
     assert sorted((str(r.doc_id), r.text) for r in back.collect()) == sorted((str(i), t or "") for i, t in rows)
+    both = pieces.round_trip(documents(*rows), model_file)
+    assert sorted(map(str, both.collect())) == sorted(map(str, back.select(both.columns).collect()))
     assert pieces.encode(documents(*rows).limit(0), model_file).count() == 0

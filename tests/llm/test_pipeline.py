@@ -21,6 +21,29 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
 
 
+def test_corpora_without_languages_repeated_rows_and_empty_tables(spark, tmp_path):
+    texts = [" ".join(f"{start}{k}" for k in range(30)) for start in ("un", "deux", "trois")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[1]), (3, texts[2]), (4, "..."), (5, None), (None, texts[2] + " encore")]
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/full/benchmark.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/empty/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], schema)
+    docs.write.parquet(f"{tmp_path}/full/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    found = corpus_pipeline.run(spark, f"{tmp_path}/full")
+    assert {1, 2, 3} <= {r.doc_id for r in found.collect()} and found.where("doc_id in (4, 5)").count() == 0
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_missing_languages_are_filled_in(spark):
+    rows = [(i, " ".join(f"{a}{k % 7}" for k in range(i, i + 40)), lang, None, None) for i in range(80)
+            for a, lang in [(("alpha", "x"), ("omega", "y"))[i % 2]]]
+    rows = [(i, t, None if i > 75 else lang, s, n) for i, t, lang, s, n in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert [found[i] for i in range(74, 80)] == ["x", "y"] * 3
+
+
 def test_queries_return_a_row_for_every_row(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     expected = spark.read.parquet(f"{root}/documents.parquet").count()
