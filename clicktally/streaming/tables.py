@@ -8,7 +8,9 @@ instead of adding to it.  Tables are plain Parquet folders.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +19,32 @@ from pyspark.sql import types as T
 
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly under ``path``; none if it does not exist."""
+    fs, p = _file_system(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run has written."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)
+
+
 def finished_write(spark: SparkSession, path: str) -> str | None:
     """A folder directly under ``path`` that a Spark write has completed, if there is one."""
-    if not exists(spark, path):
-        return None
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [status.getPath().toString() for status in fs.listStatus(p)]
-    return next((f for f in sorted(found) if exists(spark, folder(f, "_SUCCESS"))), None)
+    found = (folder(path, name) for name in children(spark, path))
+    return next((f for f in found if exists(spark, folder(f, "_SUCCESS"))), None)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -41,16 +54,28 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
 
 
 def create_table_if_missing(spark: SparkSession, name: str, schema: T.StructType, partition_cols: list[str],
-                            location: str) -> None:
-    """Declare a Parquet table over ``location`` with a fixed schema and partitioning.
+                            location: str) -> str:
+    """Declare a Parquet table over ``location`` with a fixed schema and partitioning; returns its name.
 
-    Uses ``CREATE TABLE IF NOT EXISTS`` in the session catalog; an existing
-    table or folder is left as it is.
+    An existing table or folder is left as it is.  If the catalog already has ``name`` for another location, the
+    table gets a name of its own, made from ``name`` and a digest of the location.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_cols)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet "
-              f"PARTITIONED BY ({parts}) LOCATION '{location}'")
+    fs, path = _file_system(spark, location)
+    target = fs.makeQualified(path).toUri().getPath()
+    for candidate in (name, f"{name}_{hashlib.sha256(target.encode()).hexdigest()[:12]}"):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{candidate}` ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'")
+        found = spark.sql(f"DESCRIBE TABLE EXTENDED `{candidate}`").filter("col_name = 'Location'").first()["data_type"]
+        if _file_system(spark, found)[1].toUri().getPath() == target:
+            return candidate
+    raise ValueError(f"the catalog's table {candidate} lies in {found}, not in {location}")
+
+
+def read_named_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table of the catalog with all partitions that jobs have written to its folder."""
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -60,6 +85,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, batch_ids: Iterable[int]) -> DataFrame:
+    """The partitions of some batches, found by name, so that older batches are not even listed."""
+    found = [p for i in batch_ids if exists(spark, p := folder(path, f"batch_id={i}"))]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)
+
+
 POSITIONS_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),

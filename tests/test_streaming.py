@@ -67,7 +67,7 @@ def test_count_batch_survives_a_stop_in_any_write(spark, tmp_path, monkeypatch):
     for i, part in enumerate(SPLITS):
         batch = spark.createDataFrame(topic_rows(part), TOPIC_DDL)
         if i == 1:
-            for stop_at in (layout.quarantine, layout.late, layout.increments, layout.totals, layout.progress, layout.counts):
+            for stop_at in (layout.quarantine, layout.late, layout.increments, layout.progress, layout.counts):
                 with pytest.raises(InterruptedError):
                     cj.count_batch(batch, i, layout, blocks=2)
         stop_at = None
