@@ -59,8 +59,8 @@ def late_topic_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windows_to_repair(late: DataFrame) -> DataFrame:
-    """Distinct (postCode, timestamp = window start) of valid late events."""
-    dec = decode_late(late).filter("valid")
+    """Distinct (postCode, timestamp = window start) of late events, those without a userId included."""
+    dec = decode_late(late).filter(F.col("window_start").isNotNull())
     return dec.select(F.col("postcode").alias("postCode"), F.col("window_start").alias("timestamp")).distinct()
 
 
@@ -93,12 +93,6 @@ def backfill(counts_table: DataFrame, page_view: DataFrame, windows: DataFrame)
     return upsert(counts_table, repaired_counts(page_view, windows))
 
 
-def backfill_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The count table after recounting every window the late-event topic names."""
-    state = read_table(spark, root, "view_count_state")
-    return backfill(state, read_table(spark, root, "page_view_history"), windows_to_repair(late_topic(spark, root)))
-
-
 def backfill_changes(spark: SparkSession, root: str) -> DataFrame:
     """For each repaired window: stored count before, recount after and the action."""
     state = read_table(spark, root, "view_count_state")
@@ -133,7 +127,7 @@ FROM countable_records c LEFT JOIN h ON h.userId = c.userId AND h.postCode = c.p
      AND h.webpage = c.webpage AND h.ts_ms = c.ts_ms
 """, table="late_event_topic")
 _RECOUNT = f"""
-w AS (SELECT DISTINCT postcode AS postCode, {_LATE} AS timestamp FROM valid_records),
+w AS (SELECT DISTINCT postcode AS postCode, {_LATE} AS timestamp FROM countable_records),
 rc AS (SELECT w.postCode, w.timestamp, count(p.postCode) AS new_count FROM w LEFT JOIN page_view_history p
        ON p.postCode = w.postCode AND p.timestamp >= w.timestamp AND p.timestamp < w.timestamp + INTERVAL 60 SECOND
        GROUP BY ALL)
