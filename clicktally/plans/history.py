@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.records import encode_event
-from clicktally.functions.time import US_PER_HOUR, US_PER_MINUTE, trunc_utc
+from clicktally.functions.time import US_PER_HOUR, US_PER_MINUTE, trunc_utc, utc_day
 from clicktally.operators.ordered_scan import row_numbers
 from clicktally.settings import scan_blocks, scratch_dir
 from clicktally.sources.tables import read_table
+from clicktally.streaming.source import publish_to_folder
+from clicktally.streaming.tables import read_version, write_version
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
@@ -75,18 +77,11 @@ def minute_counts(page_view: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("count")))
 
 
-def replace_count_table(counts: DataFrame, path: str) -> None:
-    """Write absolute counts, replacing each UTC day partition they cover as a whole."""
-    from clicktally.functions.time import utc_day
-    from clicktally.streaming.tables import overwrite_partitions
-    overwrite_partitions(counts.withColumn("timestamp_day", utc_day("timestamp")), path, ["timestamp_day"])
-
-
 def rebuild_counts(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Recompute the per-postcode minute count table from page_view and replace it by day."""
+    """Recompute the per-postcode minute count table from page_view and replace the one at ``table_path`` as a whole."""
     path = table_path or scratch_dir(spark, "rebuilt-counts")
-    replace_count_table(minute_counts(history(spark, root)), path)
-    return spark.read.parquet(path).select("postCode", "timestamp", "count")
+    write_version(minute_counts(history(spark, root)).withColumn("timestamp_day", utc_day("timestamp")), path, ["timestamp_day"])
+    return read_version(spark, path).select("postCode", "timestamp", "count")
 
 
 def count_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -142,12 +137,20 @@ def republish_history(spark: SparkSession, root: str, topic_folder: str | None =
     Messages go to ``topic_folder`` (a new folder by default); the rows sent
     are returned.
     """
-    from clicktally.streaming.source import publish_to_folder
     messages = republish_messages(history(spark, root))
     publish_to_folder(messages, topic_folder or scratch_dir(spark, "republished"))
     return messages
 
 
+def replay_to_topic(spark: SparkSession, root: str, topic_folder: str | None = None) -> DataFrame:
+    """Append every page_view_history row to the page-view topic; returns the new records with their positions.
+
+    ``topic_folder`` (a new folder by default) continues the stored topic, which is left as it is.
+    """
+    messages = republish_messages(history(spark, root))
+    return publish_to_folder(messages, topic_folder or scratch_dir(spark, "replayed"), read_table(spark, root, "pageview_topic"))
+
+
 # Reference statements (DuckDB) of what the queries above return.
 POSTCODE_DAILY_COUNTS_SQL = """
 SELECT timestamp_day, postCode, count(*) AS views, count(DISTINCT userId) AS users,

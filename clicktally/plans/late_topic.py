@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.records import parse_messages
 from clicktally.functions.time import US_PER_MINUTE, millis_to_ts, trunc_utc, utc_day, window_start_ms
-from clicktally.operators.upsert import upsert
 from clicktally.sources.tables import read_table, read_topic
 from clicktally.plans.reference_sql import with_records
 
@@ -60,8 +59,9 @@ def late_topic_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def windows_to_repair(late: DataFrame) -> DataFrame:
     """Distinct (postCode, timestamp = window start) of late events, those without a userId included."""
-    dec = decode_late(late).filter(F.col("window_start").isNotNull())
-    return dec.select(F.col("postcode").alias("postCode"), F.col("window_start").alias("timestamp")).distinct()
+    events = parse_messages(late).filter("countable")
+    windows = events.select(F.col("postcode").alias("postCode"), millis_to_ts(window_start_ms("ts_ms")).alias("timestamp"))
+    return windows.filter(F.col("timestamp").isNotNull()).distinct()
 
 
 def repaired_counts(page_view: DataFrame, windows: DataFrame) -> DataFrame:
@@ -84,15 +84,6 @@ def recount_windows(page_view: DataFrame, windows: DataFrame) -> DataFrame:
             .select("postCode", "timestamp", F.coalesce("count", F.lit(0)).alias("count")))
 
 
-def backfill(counts_table: DataFrame, page_view: DataFrame, windows: DataFrame) -> DataFrame:
-    """The count table after the repair.
-
-    Repaired windows with at least one page view get their absolute recount,
-    replacing any stored count; windows with none leave the table unchanged.
-    """
-    return upsert(counts_table, repaired_counts(page_view, windows))
-
-
 def backfill_changes(spark: SparkSession, root: str) -> DataFrame:
     """For each repaired window: stored count before, recount after and the action."""
     state = read_table(spark, root, "view_count_state")

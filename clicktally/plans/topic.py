@@ -15,9 +15,10 @@ from clicktally.functions.records import (apply_contract, encode_event, parse_me
                                           page_view_columns)
 from clicktally.functions.time import US_PER_MINUTE, trunc_utc, utc_day, utc_day_of_ms
 from clicktally.operators.ordered_scan import ordered_scan
-from clicktally.settings import scan_blocks
+from clicktally.settings import scan_blocks, scratch_dir
 from clicktally.sources.tables import read_topic
 from clicktally.plans.reference_sql import with_records
+from clicktally.streaming.tables import overwrite_partitions, read_version, write_version
 
 POS = ["kafka_partition", "kafka_offset"]
 
@@ -53,9 +54,11 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
             .select(*POS, "ingest_ts", "value", "reason", utc_day("ingest_ts").alias("quarantine_day")))
 
 
-def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct record that fails the record contract, with its reason."""
-    return quarantine_rows(parse_messages(topic(spark, root))).distinct()
+def quarantine_bad_messages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct record that fails the record contract, with its reason, as stored in the quarantine table."""
+    path = out_dir or scratch_dir(spark, "quarantine")
+    write_version(quarantine_rows(parse_messages(topic(spark, root))).distinct(), path, ["quarantine_day"])
+    return read_version(spark, path)
 
 
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
@@ -205,9 +208,24 @@ def recover_aliased(parsed_objects: DataFrame) -> DataFrame:
     return fixed.select(*POS, *page_view_columns())
 
 
-def recover_aliased_events(spark: SparkSession, root: str) -> DataFrame:
+def recover_quarantined(spark: SparkSession, quarantine_path: str, page_view_path: str, batch_id: int) -> DataFrame:
+    """Move quarantined records that only use the ``user_id`` alias to page_view; returns them with their positions.
+
+    The rows go to partitions of their own under ``batch_id``, so a repeated call adds nothing twice.  The quarantine
+    table is then replaced by a version without them.
+    """
+    held = read_version(spark, quarantine_path)
+    recovered = recover_aliased(parse_object(held.select("kafka_partition", "kafka_offset", "ingest_ts", "value")))
+    overwrite_partitions(recovered.drop(*POS).withColumn("batch_id", F.lit(batch_id).cast("bigint")), page_view_path, ["timestamp_day", "batch_id"])
+    write_version(held.join(recovered.select(*POS), POS, "left_anti"), quarantine_path, ["quarantine_day"])
+    return recovered
+
+
+def recover_aliased_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Invalid records recovered by reading ``user_id`` as ``userId`` (opt-in)."""
-    return recover_aliased(parse_object(topic(spark, root))).distinct()
+    out = out_dir or scratch_dir(spark, "recovered")
+    quarantine_bad_messages(spark, root, f"{out}/quarantine")
+    return recover_quarantined(spark, f"{out}/quarantine", f"{out}/page_view", 0)
 
 
 def reconcile_sinks(spark: SparkSession, root: str) -> DataFrame:

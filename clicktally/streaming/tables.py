@@ -78,6 +78,21 @@ def read_named_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def write_version(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace a table as a whole: write it as a new version next to the earlier ones.
+
+    Readers see the old version until the new one is complete.
+    """
+    version = max(map(int, children(df.sparkSession, path)), default=-1) + 1
+    df.write.partitionBy(*partition_cols).parquet(folder(path, f"{version:06d}"))
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table that ``write_version`` has written."""
+    versions = (folder(path, name) for name in reversed(children(spark, path)))
+    return spark.read.parquet(next(v for v in versions if exists(spark, folder(v, "_SUCCESS"))))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table, or an empty one with ``schema`` if it does not exist yet."""
     if exists(spark, path):

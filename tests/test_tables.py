@@ -5,9 +5,11 @@ import datetime
 from pyspark.sql import functions as F
 
 from clicktally.operators.upsert import upsert
+from clicktally.plans import archive, history
 from clicktally.plans.archive import compact_lines
 from clicktally.plans.lateness import approx_lateness_quantiles
 from clicktally.plans.topic import approx_distinct_users_per_postcode_day, distinct_users_per_postcode_day
+from clicktally.sources.tables import PAGE_VIEW_SCHEMA, TOPIC_SCHEMA
 
 TS = datetime.datetime(2025, 5, 24, 12, 0)
 
@@ -68,12 +70,12 @@ def test_approx_distinct_within_tolerance(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     exact = distinct_users_per_postcode_day(spark, root)
     approx = approx_distinct_users_per_postcode_day(spark, root)
-    j = exact.join(approx, ["event_day", "postcode"]).collect()
+    j = exact.join(approx.withColumnRenamed("views", "views_approx"), ["event_day", "postcode"]).collect()
     assert len(j) == exact.count()
     errs = [abs(r["users_approx"] - r["users"]) / r["users"] for r in j]
     assert sum(errs) / len(errs) <= 0.02
     for r in j:
-        assert r["views"] == r["views"]
+        assert r["views"] == r["views_approx"]
         if r["users"] < 50:
             assert abs(r["users_approx"] - r["users"]) <= 2
         else:
@@ -159,3 +161,92 @@ def test_encode_and_republish_round_trip(spark, data_dir):
     assert dec.filter((F.col("userId") != F.col("u")) | (F.col("postcode") != F.col("p"))
                       | (F.col("webpage") != F.col("w")) | (F.col("ts_ms") != F.col("t"))).count() == 0
     assert rep.count() == spark.read.parquet(f"{root}/page_view_history.parquet").count()
+
+
+def test_later_compactions_take_only_new_files(spark, tmp_path):
+    out = str(tmp_path / "compacted")
+    made, found = [], []
+
+    def laws():
+        rows = archive.read_compacted(spark, out).collect()
+        files, sources = {}, {}
+        for r in rows:
+            files.setdefault(r["file"], []).append((r["line_no"], r["line"]))
+        for path, size, _, i, line in made:
+            sources.setdefault((path, size), []).append(line)
+        assert sorted((r["day"], r["line"]) for r in rows) == sorted((int(p.split("day=")[1][:2]), line) for p, _, _, _, line in made)
+        small = {}
+        for file, lines in files.items():
+            lines = [line for _, line in sorted(lines)]
+            inside = {k: v for k, v in sources.items() if v[0] in lines}
+            # Whole input files, one after the other.
+            assert sum(len(v) for v in inside.values()) == len(lines)
+            assert all(lines[lines.index(v[0]):][:len(v)] == v for v in inside.values())
+            assert not any(size >= 1024 for _, size in inside) or len(inside) == 1 and file == next(iter(inside))[0]
+            folder = file.rsplit("/", 1)[0]
+            small[folder] = small.get(folder, 0) + (sum(size for _, size in inside) < 1024)
+        assert max(small.values()) <= 1
+        return files
+
+    for run, sizes in enumerate([(300, 1500, 400), (500, 700, 2000), (200, 90), ()]):
+        for day in (24, 25)[run % 2:]:
+            for i, size in enumerate(sizes):
+                path = f"raw/year=2025/month=05/day={day}/raw-{run}-{i}.jsonl"
+                made += [(path, size, TS, k, f"{run}-{day}-{i}-{k}") for k in range(1 + i)]
+        lines = spark.createDataFrame(made, "path string, file_size bigint, modified_ts timestamp, line_no int, line string")
+        archive.compact_new_files(spark, lines, out)
+        found.append(laws())
+    assert found[-1] == found[-2]
+
+
+def test_published_records_continue_the_topic(spark, tmp_path):
+    """Publish, then ingest: every row comes back, repeats included; nothing stored changes."""
+    from clicktally.streaming import raw_ingest, source
+    topic = str(tmp_path / "topic")
+    first = [(2, 7, TS, b"old"), (2, 8, TS, b"old"), (5, 100, datetime.datetime(2099, 1, 1), b"old")]
+    spark.createDataFrame(first, TOPIC_SCHEMA).write.parquet(topic)
+    views = spark.createDataFrame([(i % 7, "A", f"page{i % 5}", TS, TS.date()) for i in range(100)], PAGE_VIEW_SCHEMA).repartition(6)
+    for run in (1, 2):
+        sent = source.publish_to_folder(history.republish_messages(views), topic)
+        assert sent.count() == 100
+        stored = [(r.kafka_partition, r.kafka_offset, r.ingest_ts) for r in spark.read.parquet(topic).collect()]
+        assert len(stored) == len({r[:2] for r in stored}) == 3 + 100 * run
+        for partition, start in ((2, 7), (5, 100)):
+            own = sorted(r[1:] for r in stored if r[0] == partition)
+            assert [o for o, _ in own] == list(range(start, start + len(own))) and [t for _, t in own] == sorted(t for _, t in own)
+    layout = raw_ingest.IngestLayout(str(tmp_path / "out"))
+    raw_ingest.ingest_batch(spark.read.parquet(topic), 0, layout)
+    found = raw_ingest.page_view_rows_written(spark, layout).groupBy(*views.columns).count()
+    assert sorted(found.collect()) == sorted(views.unionByName(views).groupBy(*views.columns).count().collect())
+    new = source.publish_to_folder(history.republish_messages(views.limit(3)), str(tmp_path / "new"))
+    assert sorted(tuple(r)[:2] for r in new.collect()) == [(0, 0), (0, 1), (0, 2)]
+
+
+def test_replay_continues_the_stored_topic(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    last = {r[0]: r[1] for r in spark.read.parquet(f"{root}/pageview_topic.parquet").groupBy("kafka_partition").agg(F.max("kafka_offset")).collect()}
+    sent = history.replay_to_topic(spark, root)
+    for partition, low, high, n in sent.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset"), F.count("*")).collect():
+        assert (low, high) == (last[partition] + 1, last[partition] + n)
+    assert sent.count() == spark.read.parquet(f"{root}/page_view_history.parquet").count()
+
+
+def test_rebuilt_counts_replace_the_whole_table(spark, tmp_path):
+    for day in (24, 25):
+        views = [(1, "A", "w", datetime.datetime(2025, 5, day), datetime.date(2025, 5, day))]
+        spark.createDataFrame(views, PAGE_VIEW_SCHEMA).write.parquet(f"{tmp_path}/{day}/page_view_history.parquet")
+        found = history.rebuild_counts(spark, f"{tmp_path}/{day}", f"{tmp_path}/counts").collect()
+        assert [tuple(r) for r in found] == [("A", datetime.datetime(2025, 5, day), 1)]
+
+
+def test_recovered_records_leave_the_quarantine(spark, tmp_path):
+    from clicktally.plans import topic
+    from clicktally.streaming.tables import read_version
+    texts = ['{"user_id":1,"postcode":"A","webpage":"w","timestamp":5}', '{"userId":2,"postcode":"A","webpage":"w","timestamp":5}', "broken"]
+    spark.createDataFrame([(0, i, TS, t.encode()) for i, t in enumerate(texts)], TOPIC_SCHEMA).write.parquet(f"{tmp_path}/pageview_topic.parquet")
+    out = f"{tmp_path}/out"
+    found = topic.recover_aliased_events(spark, str(tmp_path), out)
+    assert [r.kafka_offset for r in found.collect()] == [0]
+    assert [r.kafka_offset for r in read_version(spark, f"{out}/quarantine").collect()] == [2]
+    assert topic.recover_quarantined(spark, f"{out}/quarantine", f"{out}/page_view", 0).count() == 0
+    assert [r.userId for r in spark.read.parquet(f"{out}/page_view").collect()] == [1]
