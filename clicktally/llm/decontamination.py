@@ -1,14 +1,8 @@
-"""Find passages of benchmark items in a corpus with positional inverted indexes.
+"""Find passages of benchmark items in a corpus with a distributed positional inverted index.
 
-The index is partitioned by document: each slice of texts stores the positions
-of every benchmark term in it.  A passage is looked up from its rarest term on:
-the positions of the next term, shifted by its place in the passage, are
-intersected with those that are left, until all terms have matched.
-
-A small benchmark is sent to every worker, and the index of a slice is dropped
-once the slice is judged.  For a larger one the postings of all texts are stored,
-and joins with the two rarest terms of each passage tell which passages a text
-may hold; only these are then looked up in it.
+Each passage is told by its two rarest terms.  The index stores where such terms lie in the texts; joining their postings,
+shifted by the terms' places in the passage, leaves the few texts that may hold it.  There the postings of all its terms are
+intersected from the rarest one on, which gives exact passages and those whose words are a little off their places.
 """
 
 from __future__ import annotations
@@ -21,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.batches import map_slices, store, text_function
-from clicktally.llm.words import NON_ALPHANUMERIC, Words, split_words
+from clicktally.llm.words import NON_ALPHANUMERIC, Words, mix, split_words, text_slices
 
 PASSAGE_WORDS = 10
 
@@ -30,9 +24,14 @@ NEAR_SLACK = 2
 
 FOUND = "n_words long, n_hit long, items array<string>, near_items array<string>"
 
-# Benchmarks of up to so many bytes of text are sent to every worker; every
-# slice of texts is compared with all of their passages.
-SENT_BYTES = 1 << 20
+# Terms are counted, and told from terms that no passage needs, by so many bits of their hash.
+TERM_BITS = 18
+
+# The postings of a term are split into parts of about this many.
+PART_POSTINGS = 100_000
+
+# Positions are joined in blocks of this many words.
+POSITION_BLOCK = 16
 
 
 @dataclass
@@ -153,17 +152,37 @@ def _items(wanted: Passages, words: Words, passage: np.ndarray, start: np.ndarra
 def judge(docs: DataFrame, benchmark: DataFrame, slack: int = NEAR_SLACK, size: int = PASSAGE_WORDS) -> DataFrame:
     """Add ``found``, what ``contamination`` tells of each ``text``, for a benchmark of any size.
 
-    ``benchmark`` has ``item_id`` and ``text``; items without an id are looked for, but not named.
+    ``benchmark`` has ``item_id`` and ``text``; items without an id are looked for, but not named.  A column ``found`` of
+    ``docs`` is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if total <= SENT_BYTES:
-        wanted = passages([tuple(r) for r in items.where("text is not null").collect()], size)
-        return docs.withColumn("found", contamination(wanted, slack)("text"))
-    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    columns = [c for c in docs.columns if c != "found"]
+    rows = store(docs.select(*columns, F.monotonically_increasing_id().alias("_row")))
     near = rows.join(_possible_passages(rows.select("_row", "text"), items, slack, size), "_row", "left")
     found = text_function(lambda texts, possible: _judge(texts, _listed_passages(possible), slack), FOUND)
-    return near.withColumn("found", found("text", "_possible")).select(*docs.columns, "found")
+    return near.withColumn("found", found("text", "_possible")).select(*columns, "found")
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+
+
+def _term_counts(texts: DataFrame) -> np.ndarray:
+    """How often terms occur in all texts, by ``TERM_BITS`` bits of their hash."""
+
+    def run(batches):
+        counts = np.zeros(1 << TERM_BITS, np.int64)
+        for batch in batches:
+            for at, to in text_slices(batch.column("text")):
+                words = split_words(batch.column("text").slice(at, to - at), NON_ALPHANUMERIC, lower=True)
+                counts += np.bincount(_buckets(words.hash), minlength=len(counts))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "count"])
+
+    rows = texts.select("text").mapInArrow(run, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(1 << TERM_BITS, np.int64)
+    counts[rows.column("bucket").to_numpy()] = rows.column("count").to_numpy()
+    return counts
 
 
 def _possible_passages(texts: DataFrame, items: DataFrame, slack: int, size: int) -> DataFrame:
@@ -171,38 +190,55 @@ def _possible_passages(texts: DataFrame, items: DataFrame, slack: int, size: int
 
     Passages that share these terms and their distance are looked up as one.
     """
-    postings = store(map_slices(texts, _postings, "term long, _row long, position long"))
-    wanted = store(map_slices(items, lambda x: _item_passages(x, size), "item string, words array<long>")
-                   .withColumn("passage", F.monotonically_increasing_id()))
-    places = wanted.select("passage", F.size("words").alias("length"), F.posexplode("words").alias("place", "term"))
-    rarest = F.array_sort(F.collect_list(F.struct("count", "term", "place")))
-    known = (places.join(postings.groupBy("term").count(), "term").groupBy("passage", "length").agg(rarest.alias("rarest"))
-             .where(F.size("rarest") == F.col("length")))
-    first, second = F.col("rarest")[0], F.coalesce(F.get("rarest", F.lit(1)), F.col("rarest")[0])
+    counts = _term_counts(texts)
+    parts = 1 + counts // PART_POSTINGS
     pair = ["term", "second", "apart"]
-    known = store(known.select("passage", first["term"].alias("term"), second["term"].alias("second"),
-                               (second["place"] - first["place"]).alias("apart")))
-    others = postings.select(F.col("term").alias("second"), "_row", F.col("position").alias("other"))
-    met = (known.select(pair).distinct().join(postings, "term").join(others, ["second", "_row"])
+    wanted = store(map_slices(items, lambda x: _item_passages(x, size, counts, parts), "item string, words array<long>, term long, second long, apart long, parts long")
+                   .withColumn("passage", F.monotonically_increasing_id()))
+    # Only terms that tell a passage, and a few that share their bits, are indexed.
+    telling = np.zeros(1 << TERM_BITS, bool)
+    bits = F.explode(F.array(*(F.shiftrightunsigned(c, 64 - TERM_BITS) for c in ("term", "second")))).alias("bucket")
+    telling[wanted.select(bits).distinct().toArrow().column("bucket").to_numpy()] = True
+    postings = store(map_slices(texts, lambda x: _postings(x, telling, parts), "term long, _row long, position long, part long"))
+    block = [F.floor((F.col("position") + d) / POSITION_BLOCK) for d in (-2 * slack, 2 * slack)]
+    others = postings.select(F.col("term").alias("second"), "_row", F.col("position").alias("other"),
+                             F.explode(F.sequence(*block)).alias("block"))
+    pairs = wanted.select(*pair, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")).distinct()
+    met = (pairs.join(postings, ["term", "part"]).withColumn("block", F.floor((F.col("position") + F.col("apart")) / POSITION_BLOCK))
+           .join(others, ["second", "_row", "block"])
            .where(F.abs(F.col("other") - F.col("position") - F.col("apart")) <= 2 * slack).select("_row", *pair).distinct())
-    return met.join(known, pair).join(wanted, "passage").groupBy("_row").agg(
-        F.collect_list(F.struct("passage", "item", "words")).alias("_possible"))
+    return met.join(wanted, pair).groupBy("_row").agg(F.collect_list(F.struct("passage", "item", "words")).alias("_possible"))
 
 
-def _postings(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _postings(batch: pa.RecordBatch, telling: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     words = split_words(batch.column("text"), NON_ALPHANUMERIC, lower=True)
-    position = np.arange(len(words.hash)) - words.first[words.text]
-    return pa.RecordBatch.from_arrays([pa.array(words.hash.view(np.int64)), batch.column("_row").take(pa.array(words.text)),
-                                       pa.array(position)], ["term", "_row", "position"])
+    at = np.flatnonzero(telling[_buckets(words.hash)])
+    hashes, text = words.hash[at], words.text[at]
+    rows = batch.column("_row").to_numpy()[text]
+    part = (mix(rows.astype(np.uint64)) % parts[_buckets(hashes)].astype(np.uint64)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes.view(np.int64), rows, at - words.first[text], part)],
+                                      ["term", "_row", "position", "part"])
 
 
-def _item_passages(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+def _item_passages(batch: pa.RecordBatch, size: int, counts: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    """Every passage of the items whose terms all occur in the texts, with its two rarest terms and their distance."""
     words = split_words(batch.column("text"), NON_ALPHANUMERIC, lower=True)
     start, lengths, text = _runs(words, size)
+    place = np.arange(size)
+    terms = np.append(words.hash, np.uint64(0))[np.minimum(start[:, None] + place, len(words.hash))]
+    often = np.where(place < lengths[:, None], counts[_buckets(terms)], np.iinfo(np.int64).max)
+    known = often.min(1, initial=np.iinfo(np.int64).max) > 0
+    start, lengths, text, terms, often = (x[known] for x in (start, lengths, text, terms, often))
+    order, row = often.argsort(1, kind="stable"), np.arange(len(start))
+    first = order[:, 0]
+    second = np.where(lengths > 1, order[:, min(1, size - 1)], first)
     ends = np.cumsum(lengths)
     at = np.repeat(start - (ends - lengths), lengths) + np.arange(lengths.sum())
     rows = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words.hash[at].view(np.int64)))
-    return pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(text)), rows], ["item", "words"])
+    rarest = terms[row, first]
+    return pa.RecordBatch.from_arrays(
+        [batch.column("item").take(pa.array(text)), rows, pa.array(rarest.view(np.int64)), pa.array(terms[row, second].view(np.int64)),
+         pa.array(second - first), pa.array(parts[_buckets(rarest)])], ["item", "words", "term", "second", "apart", "parts"])
 
 
 def _listed_passages(possible: pa.Array) -> Passages:

@@ -2,6 +2,8 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from clicktally.llm import decontamination
 from clicktally.llm.words import NON_ALPHANUMERIC, split_words
@@ -72,22 +74,24 @@ def test_what_is_near_does_not_depend_on_other_texts():
     assert near(texts[0]) == {0} and not near(texts[1])
 
 
-def test_a_large_benchmark_is_judged_like_a_small_one(documents, spark, monkeypatch):
+@pytest.mark.parametrize("part", [100_000, 7])
+def test_the_stored_index_finds_what_a_look_into_every_text_finds(documents, spark, monkeypatch, part):
+    monkeypatch.setattr(decontamination, "PART_POSTINGS", part)
     draw = random.Random(5)
     vocabulary = [f"w{i}" for i in range(30)]
-    items = [(i % 35 or None, " ".join(draw.choices(vocabulary, k=draw.choice([0, 1, 2, 9, 10, 25])))) for i in range(40)] + [(50, None)]
-    rows = [(None, None), (1, ""), (1, "w1")]
+    items = [(i % 35 or None, " ".join(draw.choices(vocabulary, k=draw.choice([0, 1, 2, 9, 10, 25])))) for i in range(40)]
+    items += [(50, None), (51, "w1 " * 12), (52, "never seen before")]
+    rows = [(None, None), (1, ""), (1, "w1"), (2, "w1 " * 3000)]
     for i, (_, text) in enumerate(items * 2):
         words = (text or "").split()
         words.insert(draw.randrange(len(words) + 1), "gap")
         rows.append((i, " ".join(draw.choices(vocabulary, k=9) + (words if i % 2 else [text or ""]) + draw.choices(vocabulary, k=9))))
     benchmark = spark.createDataFrame(items, "item_id int, text string")
-    results = []
-    for size in (decontamination.SENT_BYTES, 0):
-        monkeypatch.setattr(decontamination, "SENT_BYTES", size)
-        for slack in (0, 2):
-            found = decontamination.judge(documents(*rows), benchmark, slack)
-            assert found.columns == [*documents().columns, "found"]
-            results.append(sorted(map(repr, found.collect())))
-    assert results[0] == results[2] and results[1] == results[3]
-    assert len(results[0]) == len(rows) and results[0] != results[1]
+    docs = documents(*rows).withColumn("found", F.lit(1))
+    for slack in (0, 2):
+        found = decontamination.judge(docs, benchmark, slack)
+        assert found.columns == docs.columns
+        plain = docs.withColumn("found", decontamination.contamination(decontamination.passages(items), slack)("text"))
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, plain.collect()))
+    assert decontamination.judge(docs.limit(0), benchmark).count() == 0
+    assert decontamination.judge(docs, benchmark.limit(0)).where("found.n_hit > 0").count() == 0
