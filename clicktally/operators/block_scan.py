@@ -9,11 +9,13 @@ once, each with what the blocks before it carry in and with the summary of the b
 from __future__ import annotations
 
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from clicktally.settings import ensure_checkpoint_dir
 
 Batches = Iterator[pa.RecordBatch]
 
+# Scans run in Python workers, which need not have this package
+# installed: ship this module's code with the task instead of by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def scan_blocks(df: DataFrame, order: Sequence[str], blocks: int, *, summarise: Callable[[Batches], Any],
                 combine: Callable[[Any, Any], Any], scan: Callable[[Any, Any, Batches], Iterable[pa.RecordBatch]],

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.operators.block_scan import scan_blocks, with_following
 
+# Scans run in Python workers, which need not have this package
+# installed: ship this module's code with the task instead of by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A longer pause between two views of a user ends the visit.
 PAUSE_US = 30 * 60 * 1_000_000
 
@@ -66,7 +74,7 @@ def with_visits(views: DataFrame, blocks: int, pause_us: int = PAUSE_US) -> Data
             if not following:
                 # The very last row has no next one, whatever stands in for it.
                 ends[-1] |= after["webpage"][-1].as_py() is None
-            page = pa.compute.if_else(pa.array(ends), pa.scalar(None, pa.string()), after["webpage"])
+            page = pc.if_else(pa.array(ends), pa.scalar(None, pa.string()), after["webpage"])
             yield pa.RecordBatch.from_arrays([batch.column("userId"), batch.column("webpage"), batch.column("at_us"), pa.array(visit), page],
                                              ["userId", "webpage", "at_us", "visit_us", "next_page"])
 
