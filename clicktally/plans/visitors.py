@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.records import page_view_columns, parse_messages
 from clicktally.functions.time import US_PER_HOUR, trunc_utc, utc_day
+from clicktally.operators.shared_counts import shared_members
 from clicktally.operators.visits import with_visits
 from clicktally.plans.history import history
 from clicktally.plans.reference_sql import with_records
@@ -81,6 +82,24 @@ def postcode_surges(spark: SparkSession, root: str) -> DataFrame:
     return hours.withColumn("usual", usual).withColumn("surge", F.when(F.col("usual") > 0, F.col("views") / F.col("usual")))
 
 
+def related_pages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` pages whose visitors overlap most with those of each page; ties go to the page that sorts first.
+
+    Pages that differ only behind the first ``?`` are one page.  The overlap is the share of common visitors among all
+    visitors of the two pages.  Views without a user or a page don't count.
+    """
+    views = history(spark, root).select(F.substring_index("webpage", "?", 1).alias("group"), F.col("userId").alias("member"))
+    sizes, pairs = shared_members(views)
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("group").alias(side), F.col("members").alias(f"of_{side}")), side)
+    pairs = pairs.withColumn("similarity", F.col("shared") / (F.col("of_a") + F.col("of_b") - F.col("shared")))
+    both = F.inline(F.array(*(F.struct(F.col(x).alias("page"), F.col(y).alias("related_page")) for x, y in ("ab", "ba"))))
+    # Spark drops all but the first k rows of a page before they are shuffled.
+    place = F.row_number().over(Window.partitionBy("page").orderBy(F.desc("similarity"), "related_page"))
+    return (pairs.select(both, F.col("shared").alias("shared_users"), "similarity").withColumn("rank", place).where(F.col("rank") <= k)
+            .select("page", "rank", "related_page", "shared_users", "similarity"))
+
+
 # Reference statements (DuckDB) of what the queries above return.
 _VISITS = """
 WITH v AS (SELECT *, lag(timestamp) OVER w AS before FROM page_view_history WINDOW w AS (PARTITION BY userId ORDER BY timestamp, webpage)),
@@ -119,3 +138,12 @@ u AS (SELECT h.*, CASE WHEN CAST(h.hour AS DATE) > first_day THEN
         / (CAST(h.hour AS DATE) - first_day) END AS usual FROM h, f)
 SELECT *, CASE WHEN usual > 0 THEN views / usual END AS surge FROM u
 """
+RELATED_PAGES_SQL = """
+WITH v AS (SELECT DISTINCT split_part(webpage, '?', 1) AS page, userId FROM page_view_history WHERE webpage IS NOT NULL AND userId IS NOT NULL),
+n AS (SELECT page, count(*) AS users FROM v GROUP BY page),
+s AS (SELECT a.page, b.page AS related_page, count(*) AS shared_users FROM v a JOIN v b ON a.userId = b.userId AND a.page <> b.page GROUP BY ALL),
+r AS (SELECT s.*, shared_users / (n.users + m.users - shared_users) AS similarity
+      FROM s JOIN n ON n.page = s.page JOIN n m ON m.page = s.related_page)
+SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page) AS INT) AS rank, related_page, shared_users, similarity
+FROM r QUALIFY rank <= 10
+"""

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from clicktally.operators import shared_counts
 from clicktally.plans import visitors
 from clicktally.sources.tables import PAGE_VIEW_SCHEMA
 
@@ -83,3 +84,21 @@ def test_postcode_surges(spark, views, root):
         age = (r.hour.date() - first).days
         usual = sum(hours[r.postCode, r.hour - datetime.timedelta(days=d)] for d in range(1, age + 1)) / age if age else None
         assert (r.usual, r.surge) == (usual, r.views / usual if usual else None)
+
+
+@pytest.mark.parametrize("tile_groups,tile_rows,pairs", [(1024, 1 << 20, 1 << 22), (7, 60, 50)])
+def test_shared_members_match_a_plain_count(spark, monkeypatch, tile_groups, tile_rows, pairs):
+    monkeypatch.setattr(shared_counts, "PAIRS", pairs)
+    draw = random.Random(5)
+    rows = [(f"g{draw.randrange(40)}", draw.randrange(30)) for _ in range(300)]
+    rows += [(f"g{i}", 99) for i in range(40)] + rows[:20] + [(None, 1), ("g1", None)]  # one member of every group
+    members = defaultdict(set)
+    for group, member in rows:
+        if group and member is not None:
+            members[group].add(member)
+    sizes, found = shared_counts.shared_members(spark.createDataFrame(rows, "group string, member int"), tile_groups, tile_rows)
+    assert {r.group: r.members for r in sizes.collect()} == {g: len(m) for g, m in members.items()}
+    expected = {(a, b): len(members[a] & members[b]) for a in members for b in members if a < b and members[a] & members[b]}
+    found = found.collect()
+    assert {(r.a, r.b): r.shared for r in found} == expected and len(found) == len(expected)
+    assert shared_counts.shared_members(spark.createDataFrame([], "group string, member int"))[1].count() == 0
