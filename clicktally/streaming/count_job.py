@@ -51,8 +51,9 @@ from clicktally.operators.upsert import upsert
 from clicktally.plans.topic import quarantine_rows
 from clicktally.settings import ALLOWED_LATENESS_MS, DISORDER_MS, WINDOW_MS, scan_blocks, scratch_dir
 from clicktally.sources.tables import COUNT_SCHEMA
-from clicktally.streaming.tables import (children, create_table_if_missing, finished_write, folder, log_positions, new_records,
-                                         overwrite_partitions, read_batches, read_or_empty, remove_folder, run_concurrently)
+from clicktally.streaming.positions import log_positions, new_records
+from clicktally.streaming.tables import (create_table_if_missing, finished_write, folder, latest_version, overwrite_partitions,
+                                         read_batches, read_or_empty, remove_folder, run_concurrently)
 
 # Why a valid event is quarantined if no timestamp can hold its window.
 OUT_OF_RANGE = "time_out_of_range"
@@ -94,6 +95,7 @@ class CountLayout:
         self.late = folder(root, "late_events")
         self.quarantine = folder(root, "quarantine")
         self.positions = folder(root, "positions")
+        self.logged: dict[int, str] = {}  # position logs of this run
         self.increments = folder(root, "increments")
         self.staged = folder(root, "staged")
         self.written: dict[str, int] = {}  # state and staged folders of this run, with the batch that wrote them
@@ -171,8 +173,7 @@ def upsert_count_table(spark: SparkSession, path: str, new_rows: DataFrame, stag
 
 def snapshot_version(spark: SparkSession, layout: CountLayout, batch_id: int) -> int | None:
     """The latest batch before ``batch_id`` that left a finished snapshot."""
-    versions = sorted((v for v in map(int, children(spark, layout.state)) if v < batch_id), reverse=True)
-    return next((v for v in versions if finished_write(spark, folder(layout.state, str(v)))), None)
+    return latest_version(spark, layout.state, batch_id)
 
 
 def save_snapshot(spark: SparkSession, layout: CountLayout, batch_id: int, windows: DataFrame) -> None:
@@ -262,7 +263,7 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
             for path in old:
                 remove_folder(spark, path)
                 del layout.written[path]
-        log_positions(parsed, batch_id, layout.positions)
+        log_positions(parsed, batch_id, layout.positions, layout.logged)
     finally:
         parsed.unpersist()
         if "classified" in found:

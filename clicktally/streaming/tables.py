@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def _file_system(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -47,6 +46,12 @@ def finished_write(spark: SparkSession, path: str) -> str | None:
     return next((f for f in found if exists(spark, folder(f, "_SUCCESS"))), None)
 
 
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The highest number (below ``before``) that names a folder under ``path`` with a completed write in it."""
+    versions = sorted((v for v in map(int, children(spark, path)) if before is None or v < before), reverse=True)
+    return next((v for v in versions if finished_write(spark, folder(path, str(v)))), None)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -108,53 +113,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, batch_ids
     return spark.read.schema(schema).option("basePath", path).parquet(*found)
 
 
-POSITIONS_SCHEMA = T.StructType([
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("offset_block", T.LongType()),
-])
-# Offsets per folder of the position log, so a batch reads only the folders of its offset range.
-OFFSET_BLOCK = 1_000_000
-
-
-def new_records(spark: SparkSession, batch: DataFrame, batch_id: int, positions_path: str) -> DataFrame:
-    """Rows of ``batch`` whose position no earlier batch has taken, one per position.
-
-    Records read twice arrive as identical rows, possibly in different
-    micro-batches; within a batch a hash ``distinct`` over the whole row
-    removes them without sorting the message bytes, and its shuffle also
-    spreads the batch over the cluster for decoding.  Each batch logs its
-    positions under its ``batch_id``;
-    later batches drop positions already logged by earlier ones.  The log is
-    partitioned by topic partition and offset block, and only the blocks of
-    the batch's offset range per partition are read.
-    """
-    rows = batch.distinct()
-    if not exists(spark, positions_path):
-        return rows
-    ranges = rows.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset")).collect()
-    if not ranges:
-        return rows
-    wanted = None
-    for part, lo, hi in ranges:
-        cond = ((F.col("kafka_partition") == part)
-                & F.col("offset_block").between(lo // OFFSET_BLOCK, hi // OFFSET_BLOCK)
-                & F.col("kafka_offset").between(lo, hi))
-        wanted = cond if wanted is None else wanted | cond
-    seen = (spark.read.schema(POSITIONS_SCHEMA).parquet(positions_path)
-            .filter((F.col("batch_id") < F.lit(batch_id)) & wanted)
-            .select("kafka_partition", "kafka_offset"))
-    return rows.join(seen, ["kafka_partition", "kafka_offset"], "left_anti")
-
-
-def log_positions(records: DataFrame, batch_id: int, positions_path: str) -> None:
-    overwrite_partitions(records.select("kafka_partition", "kafka_offset",
-                                        F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                        (F.col("kafka_offset") / F.lit(OFFSET_BLOCK)).cast("bigint").alias("offset_block")),
-                         positions_path, ["batch_id", "kafka_partition", "offset_block"])
-
-
 def run_concurrently(*writes) -> None:
     """Run independent writes of one micro-batch as concurrent Spark jobs.
 
