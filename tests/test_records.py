@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clicktally.functions.records import encode_event, parse_messages, parse_object
+from clicktally.functions.records import apply_contract, encode_event, parse_messages, parse_object
 from clicktally.plans.topic import recover_aliased
 
 VALID = '{"userId":1234,"postcode":"SW19","webpage":"www.website.com/index.html","timestamp":1611662684000}'
@@ -112,3 +112,19 @@ def test_alias_recovery_on_topic(spark, data_dir):
                                                               "ingest_ts timestamp, value binary")).collect()
     want = {(r["kafka_partition"], r["kafka_offset"]): r["userId"] for r in rejudged if r["valid"]}
     assert got == want
+
+
+def test_plain_messages_are_read_as_by_the_parser(spark):
+    # Values made up for the test: usual ones, and ones at the edge of what the short way may take.
+    numbers = ["0", "-0", "-7", "007", "+1", "1.0", "999999999", "2147483648", "999999999999999999", "9223372036854775808", '"5"', "null", "", "1 2"]
+    texts = ['""', '" a "', '"é\U0001f600"', '"a\\u0041"', '"a\\"b"', '"}"', '"{,:"', '"a\tb"', '"\x7f"', '"' + "x" * 10_000 + '"', "12", "1.50", "true", "'a'"]
+    forms = ['{{"userId":{},"postcode":{},"webpage":{},"timestamp":{}}}', '{{ "userId" : {} , "postcode" : {} , "webpage" : {} , "timestamp" : {} }}',
+             ' {{"userId":{},"postcode":{},"webpage":{},"timestamp":{}}}\n', '{{"userId":{},"postcode":{},"webpage":{},"timestamp":{}}}}}',
+             '{{"userId":{},"postcode":{},"webpage":{},"timestamp":{},}}']
+    fields = [(n, '"a"', '"w"', "1") for n in numbers] + [("1", '"a"', '"w"', n) for n in numbers]
+    fields += [("1", t, '"w"', "1") for t in texts] + [("1", '"a"', t, "1") for t in texts]
+    rows = [(i, bytearray(text.encode())) for i, text in enumerate(form.format(*f) for form in forms for f in fields)]
+    messages = spark.createDataFrame(rows, "id int, value binary")
+    parsed = apply_contract(parse_object(messages), messages.columns)
+    assert sorted(parse_messages(messages).collect()) == sorted(parsed.collect())
+    assert parse_object(messages, plain=True).filter("_plain is not null").count() == 40  # 20 in each of the first two forms
