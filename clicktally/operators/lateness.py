@@ -38,13 +38,13 @@ def countable_events(topic: DataFrame) -> DataFrame:
 
 def classify(events: DataFrame, *, seed_ms: int | None = None, blocks: int = 200,
              window_ms: int = WINDOW_MS, disorder_ms: int = DISORDER_MS,
-             lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
+             lateness_ms: int = ALLOWED_LATENESS_MS, cached: bool = False) -> DataFrame:
     """Judge each distinct countable record against the watermark of earlier arrivals.
 
     ``events`` has the columns of ``countable_events``; without ``userId`` and
     ``webpage`` these are not in the result either, and the sort by arrival
     moves less data.  Copies of a record (equal position) are removed here.  ``seed_ms`` is the largest event time
-    seen before these records, e.g. by an earlier run.  Adds ``ws_ms``,
+    seen before these records, e.g. by an earlier run.  ``cached`` says that the events come from persisted rows.  Adds ``ws_ms``,
     ``window_start``, ``prev_max_ms`` (``M``), ``max_seen_ms`` (the running
     maximum including the record) and ``status``.
     """
@@ -52,7 +52,7 @@ def classify(events: DataFrame, *, seed_ms: int | None = None, blocks: int = 200
     ev = events.select(*POSITION, *fields,
                        F.unix_micros("ingest_ts").alias("_arrival_us"))
     scanned = ordered_scan(ev, ARRIVAL, "ts_ms", "max", inclusive="max_seen_ms",
-                           exclusive="prev_max_ms", blocks=blocks, drop_repeats=True)
+                           exclusive="prev_max_ms", blocks=blocks, drop_repeats=True, cached=cached)
     if seed_ms is not None:
         seed = F.lit(int(seed_ms)).cast("bigint")
         scanned = (scanned.withColumn("prev_max_ms", F.greatest("prev_max_ms", seed))

@@ -154,7 +154,8 @@ def _scan(how: str, value: str, key_cols: Sequence[str], inclusive: str | None,
 
 def ordered_scan(df: DataFrame, order: Sequence[str], value: str, how: str = "max", *,
                  keys: Sequence[str] = (), inclusive: str | None = None, exclusive: str | None = None,
-                 descending: bool = False, blocks: int = 200, drop_repeats: bool = False) -> DataFrame:
+                 descending: bool = False, blocks: int = 200, drop_repeats: bool = False,
+                 cached: bool = False) -> DataFrame:
     """Add a running aggregate of the bigint column ``value`` along ``order``.
 
     ``how`` is ``"max"`` (running maximum, nulls skipped), ``"sum"`` (running
@@ -167,7 +168,8 @@ def ordered_scan(df: DataFrame, order: Sequence[str], value: str, how: str = "ma
     must be unique per row (within a key) for a deterministic result, except
     that with ``drop_repeats`` rows equal in every order column are taken as
     copies of one row and only one is kept.  Order and key columns must be
-    numbers or strings; other columns pass through Arrow unchanged.
+    numbers or strings; other columns pass through Arrow unchanged.  ``df`` is
+    read twice, so it is persisted meanwhile, unless it reads ``cached`` rows.
     """
     if how not in ("max", "sum", "last"):
         raise ValueError(f"unknown running aggregate {how!r}")
@@ -179,10 +181,11 @@ def ordered_scan(df: DataFrame, order: Sequence[str], value: str, how: str = "ma
     keys = list(keys)
     full = keys + list(order)
     sort_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in full]
-    staged = df.persist()
+    staged = df if cached else df.persist()
     ranged = (staged.repartitionByRange(blocks, *sort_cols).sortWithinPartitions(*sort_cols)
               .checkpoint(eager=True))
-    staged.unpersist()
+    if not cached:
+        staged.unpersist()
     ranged = ranged.withColumn("_blk", F.spark_partition_id())
     upto_before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     agg = {"max": F.max, "sum": lambda c: F.sum(F.coalesce(F.col(c), F.lit(0)))}

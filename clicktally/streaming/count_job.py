@@ -223,7 +223,7 @@ def count_batch(batch: DataFrame, batch_id: int, layout: CountLayout, blocks: in
         def judge():
             events = parsed.filter("countable").select(*EVENT_COLUMNS)
             found["seed"] = _largest_before(spark, layout, batch_id)
-            found["classified"] = classify(events, seed_ms=found["seed"], blocks=blocks).persist()
+            found["classified"] = classify(events, seed_ms=found["seed"], blocks=blocks, cached=True).persist()
 
         # Windows that no timestamp can hold have no key in the count table.
         unstorable = F.col("countable") & millis_to_ts(window_start_ms("ts_ms")).isNull()
