@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boundary import FINAL, TOPIC_DDL, topic_rows, window_ts
 from clicktally.streaming import count_job as cj
+from clicktally.streaming import native
 from clicktally.streaming import raw_ingest as ri
 from clicktally.streaming.source import topic_stream
 
@@ -112,3 +113,14 @@ def test_empty_batches_and_inputs(spark, tmp_path):
     cj.count_batch(spark.createDataFrame(topic_rows(SPLITS[0]), TOPIC_DDL), 1, layout, blocks=2)
     cj.count_batch(empty, 2, layout, blocks=2)
     assert [tuple(r) for r in cj.read_counts(spark, layout).collect()] == [("A", window_ts(0), 3)]
+
+
+def test_window_counts_keep_positions_on_disk(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    write_topic_folder(spark, folder, SPLITS)
+    for run in (native.run_update_counts, native.run_append_counts):
+        out = str(tmp_path / run.__name__)
+        run(topic_stream(spark, folder, max_files_per_trigger=1), f"{out}/sink", f"{out}/checkpoint")
+        with open(f"{out}/checkpoint/offsets/0") as started:
+            assert "RocksDBStateStoreProvider" in started.read()
+    assert spark.conf.get(native.STATE_STORE, None) is None
